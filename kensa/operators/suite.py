@@ -49,9 +49,13 @@ def _key_check(df: DataFrame, check: Check) -> DataFrame:
     return one.select(F.inline(F.array(_result_row(check, F.coalesce(F.col("v"), F.lit(0))))))
 
 
-def run_suite(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
+def run_suite(df: DataFrame, checks: Sequence[Check], key_df: DataFrame | None = None) -> DataFrame:
     """One result row per check, in the order given: check_id, metric, value,
-    outcome (plus operator and threshold)."""
+    outcome (plus operator and threshold).
+
+    ``key_df`` is the table key checks run on when ``df`` is an enriched copy
+    whose joins may repeat rows; it defaults to ``df``."""
+    key_df = df if key_df is None else key_df
     row_checks = [c for c in checks if c.is_row_level]
     parts = []
     if row_checks:
@@ -60,7 +64,7 @@ def run_suite(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
             _result_row(c, F.col(f"_c{i}")) for i, c in enumerate(row_checks)]))))
     for c in checks:
         if not c.is_row_level:
-            parts.append(_key_check(df, c))
+            parts.append(_key_check(key_df, c))
     results = reduce(DataFrame.unionByName, parts)
     order = {c.check_id: i for i, c in enumerate(checks)}
     order_col = F.create_map(*[x for k, v in order.items() for x in (F.lit(k), F.lit(v))])

@@ -13,11 +13,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kensa.functions import parse
 from kensa.operators import merge
+from kensa.operators.suite import quality_gate as gate
 from kensa.operators.tables import TableStore
-from kensa.plans import feeds, loads, mart
+from kensa.plans import feeds, loads, mart, suites
 from kensa.plans.landing import Landing
 from kensa.session import new_workspace
+from kensa.sources.results import read_results, write_results
 
 # Dates the jobs run on when no date is given: the last days of the landed
 # history, so that windows hold data.
@@ -110,3 +113,167 @@ def daily_area_sales(spark: SparkSession, landing: str, as_of=DEFAULT_AS_OF) ->
     land = Landing(spark, landing)
     fresh = mart.daily_area_sales(land.lines(), land.budgets(), land.returns(), as_of)
     return refresh_mart(_store(spark, "daily-mart"), fresh, as_of)
+
+
+# ---------------------------------------------------------------------------
+# Check suites
+# ---------------------------------------------------------------------------
+
+def _report(spark: SparkSession, results: DataFrame, dataset: str, run_ts=None,
+            layer: str | None = None, dest: str | None = None) -> DataFrame:
+    """Write a suite's results as a dated CSV report and return them read back."""
+    run_ts = run_ts or dt.datetime.now().replace(microsecond=0)
+    dest = dest or new_workspace(spark, "reports")
+    path = write_results(results, dest, dataset, run_ts, layer)
+    return read_results(spark, [path]).select(*results.columns)
+
+
+def feed_suite_results(spark: SparkSession, landing: str) -> dict[str, tuple[str, DataFrame]]:
+    """The ten feed suites as lazy result tables: suite name -> (table, results)."""
+    land = Landing(spark, landing)
+    raw = land.raw
+    return {
+        "validate_maker_feed": ("maker_master", suites.validate_makers(raw(feeds.MAKERS))),
+        "validate_area_manager_feed": ("area_managers", suites.validate_area_managers(raw(feeds.AREA_MANAGERS))),
+        "validate_post_code_feed": ("post_code_data", suites.validate_post_codes(raw(feeds.POST_CODES))),
+        "validate_customer_feed": ("customer_master", suites.validate_customers(
+            raw(feeds.CUSTOMERS), raw(feeds.POST_CODES))),
+        "validate_product_feed": ("product_master", suites.validate_products(
+            raw(feeds.PRODUCTS), raw(feeds.MAKERS))),
+        "validate_budget_feed": ("budget_master", suites.validate_budgets(
+            raw(feeds.BUDGETS), raw(feeds.AREA_MANAGERS))),
+        "validate_transaction_feed": ("transaction_data", suites.validate_transactions(
+            raw(feeds.TRANSACTIONS), raw(feeds.CUSTOMERS), raw(feeds.POST_CODES),
+            raw(feeds.AREA_MANAGERS), raw(feeds.PRODUCTS))),
+        "validate_return_feed": ("return_marks", suites.validate_returns(raw(feeds.RETURNS))),
+        "validate_precipitation_feed": ("precipitation_obs", suites.validate_precipitation(
+            raw(feeds.PRECIPITATION))),
+        "validate_temperature_feed": ("temperature_obs", suites.validate_temperature(
+            raw(feeds.TEMPERATURE))),
+    }
+
+
+def _feed_suite(name: str):
+    def job(spark: SparkSession, landing: str, run_ts=None) -> DataFrame:
+        table, results = feed_suite_results(spark, landing)[name]
+        return _report(spark, results, table, run_ts)
+    job.__name__ = name
+    return job
+
+
+def validate_maker_feed(spark: SparkSession, landing: str, run_ts=None) -> DataFrame:
+    """Key uniqueness, required values and lengths of the maker feed."""
+    return _feed_suite("validate_maker_feed")(spark, landing, run_ts)
+
+
+def validate_area_manager_feed(spark: SparkSession, landing: str, run_ts=None) -> DataFrame:
+    """At least ten rows, unique areas, required values and lengths."""
+    return _feed_suite("validate_area_manager_feed")(spark, landing, run_ts)
+
+
+def validate_post_code_feed(spark: SparkSession, landing: str, run_ts=None) -> DataFrame:
+    """Unique post codes, seven required columns and their lengths."""
+    return _feed_suite("validate_post_code_feed")(spark, landing, run_ts)
+
+
+def validate_customer_feed(spark: SparkSession, landing: str, run_ts=None) -> DataFrame:
+    """Customer ids, values, formats and addresses against post codes."""
+    return _feed_suite("validate_customer_feed")(spark, landing, run_ts)
+
+
+def validate_product_feed(spark: SparkSession, landing: str, run_ts=None) -> DataFrame:
+    """Product ids, values, formats, makers, sale period, price against cost."""
+    return _feed_suite("validate_product_feed")(spark, landing, run_ts)
+
+
+def validate_budget_feed(spark: SparkSession, landing: str, run_ts=None) -> DataFrame:
+    """Budget keys, values, known areas, month labels and integer budgets."""
+    return _feed_suite("validate_budget_feed")(spark, landing, run_ts)
+
+
+def validate_transaction_feed(spark: SparkSession, landing: str, run_ts=None) -> DataFrame:
+    """The 36 checks of the raw transaction feed."""
+    return _feed_suite("validate_transaction_feed")(spark, landing, run_ts)
+
+
+def validate_return_feed(spark: SparkSession, landing: str, run_ts=None) -> DataFrame:
+    """Order ids, required values, lengths and allowed return marks."""
+    return _feed_suite("validate_return_feed")(spark, landing, run_ts)
+
+
+def validate_precipitation_feed(spark: SparkSession, landing: str, run_ts=None) -> DataFrame:
+    """The 41 checks of the precipitation feed."""
+    return _feed_suite("validate_precipitation_feed")(spark, landing, run_ts)
+
+
+def validate_temperature_feed(spark: SparkSession, landing: str, run_ts=None) -> DataFrame:
+    """The 48 checks of the temperature feed."""
+    return _feed_suite("validate_temperature_feed")(spark, landing, run_ts)
+
+
+def staged_file(land: Landing, feed: feeds.Feed, file_day) -> DataFrame:
+    """Staging as a daily load leaves it: typed rows of the feed's files dated
+    ``file_day``, repeats kept, nothing quarantined."""
+    raw = land.raw(feed)
+    day = raw.filter(parse.file_date(F.col(feeds.FILE_NAME)) == F.lit(mart.as_date(file_day)))
+    return loads.typed_feed(day, feed, keep_file=False)
+
+
+def validate_staging_keys(spark: SparkSession, landing: str, file_date=DEFAULT_RUN_DATE,
+                          run_ts=None) -> DataFrame:
+    """Key checks of the four file feeds' staging tables after a day's files."""
+    land = Landing(spark, landing)
+    tx = staged_file(land, feeds.TRANSACTIONS, file_date)
+    results = suites.validate_keys(
+        {"transaction": (tx, ["row_id"]),
+         "return": (staged_file(land, feeds.RETURNS, file_date), ["order_id"]),
+         "precipitation": (staged_file(land, feeds.PRECIPITATION, file_date), list(feeds.WEATHER_KEY)),
+         "temperature": (staged_file(land, feeds.TEMPERATURE, file_date), list(feeds.WEATHER_KEY))},
+        surplus={"transaction.order_product": (tx, ["order_id", "product_id"])})
+    return _report(spark, results, "transaction_data", run_ts, layer="stg")
+
+
+def validate_warehouse_transactions(spark: SparkSession, landing: str, as_of=DEFAULT_RUN_DATE,
+                                    run_ts=None) -> DataFrame:
+    """The 26 checks of the warehouse transaction table."""
+    land = Landing(spark, landing)
+    results = suites.validate_warehouse_transactions(
+        land.lines(), staged_file(land, feeds.TRANSACTIONS, as_of),
+        land.master(feeds.CUSTOMERS), land.master(feeds.POST_CODES),
+        land.master(feeds.AREA_MANAGERS), land.master(feeds.PRODUCTS), mart.as_date(as_of))
+    return _report(spark, results, "transaction_data", run_ts, layer="dwh")
+
+
+def validate_warehouse_keys(spark: SparkSession, landing: str, run_ts=None) -> DataFrame:
+    """Unique keys of the warehouse returns and weather tables."""
+    land = Landing(spark, landing)
+    results = suites.validate_keys(
+        {"return": (land.returns(), ["order_id"]),
+         "precipitation": (land.current(feeds.PRECIPITATION), list(feeds.WEATHER_KEY)),
+         "temperature": (land.current(feeds.TEMPERATURE), list(feeds.WEATHER_KEY))})
+    return _report(spark, results, "warehouse_keys", run_ts, layer="dwh")
+
+
+def validate_mart_days(spark: SparkSession, landing: str, as_of=DEFAULT_AS_OF,
+                       check_date=DEFAULT_AS_OF) -> DataFrame:
+    """Distinct order days since ``check_date``: mart minus warehouse."""
+    land = Landing(spark, landing)
+    lines = land.lines()
+    fresh = mart.daily_area_sales(lines, land.budgets(), land.returns(), as_of)
+    return suites.reconcile_distinct_days(fresh, lines, mart.as_date(check_date))
+
+
+def quality_gate(spark: SparkSession, landing: str, stop: bool = False) -> DataFrame:
+    """One verdict per feed suite; with ``stop``, fail the run on any failed suite."""
+    results = {name: r for name, (_, r) in feed_suite_results(spark, landing).items()}
+    return gate(spark, results, stop=stop)
+
+
+def export_check_results(spark: SparkSession, landing: str,
+                         run_ts=dt.datetime(2024, 12, 31, 23, 59, 59)) -> DataFrame:
+    """Write each feed suite's results as a dated CSV report; return the rows
+    read back from all reports."""
+    dest = new_workspace(spark, "reports")
+    paths = [write_results(results, dest, table, run_ts)
+             for table, results in feed_suite_results(spark, landing).values()]
+    return read_results(spark, paths)
