@@ -17,9 +17,10 @@ from kensa.functions import parse
 from kensa.operators import merge
 from kensa.operators.suite import quality_gate as gate
 from kensa.operators.tables import TableStore
-from kensa.plans import feeds, loads, mart, suites
+from kensa.plans import feeds, loads, mart, reports, suites
 from kensa.plans.landing import Landing
 from kensa.session import new_workspace
+from kensa.sources import files
 from kensa.sources.results import read_results, write_results
 
 # Dates the jobs run on when no date is given: the last days of the landed
@@ -277,3 +278,264 @@ def export_check_results(spark: SparkSession, landing: str,
     paths = [write_results(results, dest, table, run_ts)
              for table, results in feed_suite_results(spark, landing).values()]
     return read_results(spark, paths)
+
+
+# ---------------------------------------------------------------------------
+# Listings and profiles
+# ---------------------------------------------------------------------------
+
+SENTINELS = ("未定", "-", "NA", "")
+
+
+def duplicate_row_ids(spark: SparkSession, landing: str) -> DataFrame:
+    """Row ids repeated in the transaction feed, with rows, versions and files."""
+    return reports.duplicate_row_ids(Landing(spark, landing).raw(feeds.TRANSACTIONS))
+
+
+def orphan_transaction_lines(spark: SparkSession, landing: str) -> DataFrame:
+    """Current lines whose customer, product or area is unknown to its master."""
+    land = Landing(spark, landing)
+    return reports.orphan_transaction_lines(land.lines(), land.master(feeds.CUSTOMERS),
+                                            land.master(feeds.PRODUCTS),
+                                            land.master(feeds.AREA_MANAGERS))
+
+
+def master_attribute_mismatches(spark: SparkSession, landing: str) -> DataFrame:
+    """Line attributes that differ from the customer, post-code or product master."""
+    land = Landing(spark, landing)
+    return reports.master_attribute_mismatches(land.lines(), land.master(feeds.CUSTOMERS),
+                                               land.master(feeds.POST_CODES),
+                                               land.master(feeds.PRODUCTS))
+
+
+def sales_above_list_price(spark: SparkSession, landing: str) -> DataFrame:
+    land = Landing(spark, landing)
+    return reports.sales_above_list_price(land.lines(), land.master(feeds.PRODUCTS))
+
+
+def profit_formula_violations(spark: SparkSession, landing: str) -> DataFrame:
+    land = Landing(spark, landing)
+    return reports.profit_formula_violations(land.lines(), land.master(feeds.PRODUCTS))
+
+
+def same_day_shipping_violations(spark: SparkSession, landing: str) -> DataFrame:
+    return reports.same_day_shipping_violations(Landing(spark, landing).lines())
+
+
+def incomplete_weather_records(spark: SparkSession, landing: str) -> DataFrame:
+    land = Landing(spark, landing)
+    return reports.incomplete_weather_records(land.current(feeds.PRECIPITATION),
+                                              land.current(feeds.TEMPERATURE))
+
+
+def precipitation_above_daily_max(spark: SparkSession, landing: str) -> DataFrame:
+    return reports.precipitation_above_daily_max(Landing(spark, landing).current(feeds.PRECIPITATION))
+
+
+def customer_address_mismatches(spark: SparkSession, landing: str) -> DataFrame:
+    land = Landing(spark, landing)
+    return reports.customer_address_mismatches(land.raw(feeds.CUSTOMERS), land.raw(feeds.POST_CODES))
+
+
+def quarantine_invalid_transactions(spark: SparkSession, landing: str) -> DataFrame:
+    """Split the raw transaction feed into quarantine and clean rows, write
+    both, and return the quarantine listing (file, row id, failed columns)."""
+    land = Landing(spark, landing)
+    bad, clean = reports.quarantine_invalid_transactions(
+        land.raw(feeds.TRANSACTIONS), land.raw(feeds.CUSTOMERS), land.raw(feeds.PRODUCTS),
+        land.raw(feeds.AREA_MANAGERS))
+    store = _store(spark, "quarantine")
+    written = store.write_once(loads.QUARANTINE, feeds.TRANSACTIONS.table, bad)
+    store.write(loads.STAGING, "transaction_data_clean", clean)
+    return written.select(feeds.FILE_NAME, "row_id", "failed")
+
+
+def transaction_column_profile(spark: SparkSession, landing: str) -> DataFrame:
+    return reports.transaction_column_profile(Landing(spark, landing).raw(feeds.TRANSACTIONS))
+
+
+def missing_with_sentinels(spark: SparkSession, landing: str, sentinels=SENTINELS) -> DataFrame:
+    return reports.missing_with_sentinels(Landing(spark, landing).raw(feeds.BUDGETS), sentinels)
+
+
+def discount_distribution_distance(spark: SparkSession, landing: str,
+                                   edges=reports.DISCOUNT_EDGES,
+                                   weights=reports.DISCOUNT_WEIGHTS) -> DataFrame:
+    lines = Landing(spark, landing).lines()
+    return reports.distribution_distance(F.col("discount_rate"), lines, edges, weights,
+                                         "distribution:discount_rate")
+
+
+# ---------------------------------------------------------------------------
+# Analytics and marts
+# ---------------------------------------------------------------------------
+
+def approx_distinct_customers(spark: SparkSession, landing: str) -> DataFrame:
+    return reports.approx_distinct_customers(Landing(spark, landing).lines())
+
+
+def approx_sales_quantiles(spark: SparkSession, landing: str) -> DataFrame:
+    return reports.approx_sales_quantiles(Landing(spark, landing).lines())
+
+
+def top_customers_by_sales(spark: SparkSession, landing: str) -> DataFrame:
+    return reports.top_customers_by_sales(Landing(spark, landing).lines())
+
+
+def top_products_by_area(spark: SparkSession, landing: str) -> DataFrame:
+    return reports.top_products_by_area(Landing(spark, landing).lines())
+
+
+def lines_missed_by_mart(spark: SparkSession, landing: str) -> DataFrame:
+    return reports.lines_missed_by_mart(Landing(spark, landing).raw(feeds.TRANSACTIONS))
+
+
+def category_budget_achievement(spark: SparkSession, landing: str) -> DataFrame:
+    land = Landing(spark, landing)
+    return mart.category_budget_achievement(land.lines(), land.budgets())
+
+
+def monthly_area_budget(spark: SparkSession, landing: str) -> DataFrame:
+    return mart.monthly_area_budget(Landing(spark, landing).budgets())
+
+
+def unbudgeted_sales_months(spark: SparkSession, landing: str) -> DataFrame:
+    land = Landing(spark, landing)
+    return mart.unbudgeted_sales_months(land.lines(), land.budgets())
+
+
+def monthly_area_achievement(spark: SparkSession, landing: str) -> DataFrame:
+    land = Landing(spark, landing)
+    return mart.monthly_area_achievement(land.lines(), land.budgets())
+
+
+def returns_by_area_month(spark: SparkSession, landing: str) -> DataFrame:
+    land = Landing(spark, landing)
+    return mart.returns_by_area_month(land.lines(), land.returns())
+
+
+# ---------------------------------------------------------------------------
+# Files, archives, typed copies and table edits
+# ---------------------------------------------------------------------------
+
+MANIFEST_KEYWORDS = ("TRANSACTION", "RETURNS", "METEOROLOGY")
+COPY_PATTERNS = ("^RETURNS_2024", "_2024123[01][.]csv$")
+
+
+def _file_feed_rows(land: Landing) -> list[DataFrame]:
+    return [land.raw(f) for f in feeds.FILE_FEEDS]
+
+
+def feed_file_manifest(spark: SparkSession, landing: str, keywords=MANIFEST_KEYWORDS) -> DataFrame:
+    """Landed files of all file feeds selected by keywords, with arrival date,
+    modification time and row count."""
+    return files.file_manifest(_file_feed_rows(Landing(spark, landing)), keywords)
+
+
+def archive_by_arrival_day(spark: SparkSession, landing: str, dest: str | None = None) -> DataFrame:
+    """Archive every feed row under feed/year/month/day of arrival (source
+    kept) and report each partition read back from the archive."""
+    land = Landing(spark, landing)
+    dest = dest or new_workspace(spark, "archive")
+    counts = []
+    for feed in feeds.FILE_FEEDS:
+        raw = land.raw(feed)
+        target = f"{dest}/{feed.table}"
+        files.archive_by_arrival_day(raw, target)
+        schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in raw.schema.fields)
+        back = files.read_archive(spark, target, schema)
+        counts.append(back.groupBy(*files.ARCHIVE_PARTS).agg(F.count(F.lit(1)).alias("rows")))
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out
+
+
+def copy_files_by_pattern(spark: SparkSession, landing: str, patterns=COPY_PATTERNS,
+                          dest: str | None = None) -> DataFrame:
+    """Copy the rows of files matching any pattern and report per file."""
+    land = Landing(spark, landing)
+    dest = dest or new_workspace(spark, "copy")
+    counts = []
+    for feed in feeds.FILE_FEEDS:
+        target = f"{dest}/{feed.table}"
+        files.copy_by_pattern(land.raw(feed), patterns, target)
+        counts.append(spark.read.parquet(target).groupBy(feeds.FILE_NAME)
+                      .agg(F.count(F.lit(1)).alias("rows")))
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out
+
+
+def typed_transaction_feed(spark: SparkSession, landing: str) -> DataFrame:
+    """Every raw transaction row typed, file columns kept, written over the
+    target and read back."""
+    raw = Landing(spark, landing).raw(feeds.TRANSACTIONS)
+    typed = loads.typed_feed(raw, feeds.TRANSACTIONS, keep_file=True, keep_modified=True)
+    return _store(spark, "typed").write_once(loads.STAGING, "transaction_data_typed", typed)
+
+
+def append_transaction_files(spark: SparkSession, landing: str) -> DataFrame:
+    """Append each transaction file's typed rows to a history table once."""
+    raw = Landing(spark, landing).raw(feeds.TRANSACTIONS)
+    history = loads.FileHistory(spark, new_workspace(spark, "history"))
+    history.append(raw, feeds.TRANSACTIONS)
+    history.append(raw, feeds.TRANSACTIONS)  # a rerun appends nothing
+    return history.read()
+
+
+def delete_old_transactions(spark: SparkSession, landing: str, cutoff=dt.date(2023, 1, 1)) -> DataFrame:
+    """Delete warehouse lines ordered before ``cutoff`` (NULL days stay) and
+    rewrite the month-partitioned table without emptied months."""
+    store = _store(spark, "delete")
+    lines = Landing(spark, landing).lines()
+    table = lines.withColumn("order_month", F.date_format("order_day", "yyyy-MM"))
+    store.write(loads.WAREHOUSE, "transaction_data", table, partition_by=("order_month",))
+    current = store.read(loads.WAREHOUSE, "transaction_data")
+    kept = merge.delete_where(current, F.col("order_day") < F.lit(mart.as_date(cutoff)))
+    store.write(loads.WAREHOUSE, "transaction_data", kept, partition_by=("order_month",))
+    return store.read(loads.WAREHOUSE, "transaction_data").select(*feeds.TRANSACTIONS.names)
+
+
+def reload_staging(spark: SparkSession, landing: str, keyword: str = "TRANSACTION_DATA",
+                   file_date=DEFAULT_RUN_DATE) -> DataFrame:
+    """Empty the transaction staging table and load every landed file of one
+    day whose name contains ``keyword``; with no such file staging stays."""
+    store = _store(spark, "reload-staging")
+    return loads.reload_staging(store, Landing(spark, landing).raw(feeds.TRANSACTIONS),
+                                feeds.TRANSACTIONS, keyword, mart.as_date(file_date))
+
+
+# A user transformation: lines per area and month since a date.
+TRANSFORM_SQL = """
+SELECT area, date_format(order_day, 'yyyy-MM') AS order_month, count(*) AS lines,
+       sum(sales) AS total_sales
+FROM IDENTIFIER(:source)
+WHERE order_day >= :since
+GROUP BY area, date_format(order_day, 'yyyy-MM')
+"""
+
+
+def sql_transform(spark: SparkSession, landing: str, sql: str = TRANSFORM_SQL,
+                  since=dt.date(2024, 1, 1), mode: str = "replace") -> DataFrame:
+    """Run user SQL with the warehouse lines bound as ``:source`` and a date
+    parameter, and load the result into a target table by replace or append."""
+    store = _store(spark, "sql-transform")
+    view = f"kensa_lines_{abs(hash(landing)) % 10**8}"
+    Landing(spark, landing).lines().createOrReplaceTempView(view)
+    return loads.sql_transform(spark, store, sql, {"source": view, "since": mart.as_date(since)},
+                               "transform_result", mode)
+
+
+# A user metric: lines whose profit exceeds their sales; expected none.
+METRIC_SQL = "SELECT count(*) FROM IDENTIFIER(:source) WHERE profit > sales"
+
+
+def custom_sql_metric(spark: SparkSession, landing: str, sql: str = METRIC_SQL,
+                      operator: str = "==", threshold: int = 0) -> DataFrame:
+    """Evaluate a scalar SQL metric over the warehouse lines against a threshold."""
+    view = f"kensa_lines_{abs(hash(landing)) % 10**8}"
+    Landing(spark, landing).lines().createOrReplaceTempView(view)
+    return loads.sql_metric(spark, "sql_metric:profit_above_sales", sql, {"source": view},
+                            operator, threshold)

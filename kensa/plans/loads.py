@@ -138,3 +138,88 @@ def replace_master(store: TableStore, raw: DataFrame, feed: Feed) -> DataFrame:
     staged = store.write_once(STAGING, feed.table, typed)
     store.write(WAREHOUSE, feed.table, merge.replace(staged))
     return store.read(WAREHOUSE, feed.table)
+
+
+# --------------------------------------------------------------------------
+# Staging reloads, append histories and SQL steps
+# --------------------------------------------------------------------------
+
+def reload_staging(store: TableStore, raw: DataFrame, feed: Feed, keyword: str,
+                   day) -> DataFrame:
+    """Overwrite staging with the typed rows of every file whose name contains
+    ``keyword`` and whose name date is ``day``; with no such file, keep the
+    staging table as it is (an empty table if it never existed)."""
+    name = F.col(FILE_NAME)
+    selected = raw.filter(name.contains(keyword) & (parse.file_date(name) == F.lit(day)))
+    typed = typed_feed(selected, feed, keep_file=True)
+    matched = selected.select(FILE_NAME).limit(1).count() > 0
+    if matched:
+        store.write(STAGING, feed.table, typed)
+    current = store.read(STAGING, feed.table)
+    return current if current is not None else typed.limit(0)
+
+
+class FileHistory:
+    """An append-only table of typed feed rows with a log of appended files.
+
+    Each append writes the rows of not-yet-logged files as a new batch folder
+    (committed by Spark before it counts), then logs the files with the
+    batch.  A batch folder whose files never reached the log is rewritten by
+    the next append, so a crash between the two writes neither loses nor
+    doubles rows.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.store = TableStore(spark, root)
+
+    def _log(self) -> DataFrame | None:
+        return self.store.read("history", "appended_files")
+
+    def append(self, raw: DataFrame, feed: Feed) -> int:
+        log = self._log()
+        done = set() if log is None else {r[0] for r in log.select(FILE_NAME).collect()}
+        batch = 1 if log is None else (log.agg(F.max("batch")).first()[0] or 0) + 1
+        new_files = [r[0] for r in raw.select(FILE_NAME).distinct().collect() if r[0] not in done]
+        if not new_files:
+            return 0
+        rows = raw.filter(F.col(FILE_NAME).isin(*new_files))
+        typed = typed_feed(rows, feed, keep_file=True)
+        typed.write.mode("overwrite").parquet(f"{self.store.root}/rows/batch={batch:08d}")
+        entries = self.spark.createDataFrame([(f, batch) for f in sorted(new_files)],
+                                             "file_name string, batch int")
+        self.store.write("history", "appended_files",
+                         entries if log is None else log.unionByName(entries))
+        return len(new_files)
+
+    def read(self) -> DataFrame:
+        log = self._log()
+        batches = sorted({r[0] for r in log.select("batch").distinct().collect()}) if log else []
+        paths = [f"{self.store.root}/rows/batch={b:08d}" for b in batches]
+        return self.spark.read.parquet(*paths)
+
+
+def sql_transform(spark: SparkSession, store: TableStore, sql: str, params: dict,
+                  target: str, mode: str = "replace") -> DataFrame:
+    """Run SQL with named parameters (table names through ``IDENTIFIER(:name)``)
+    and load its result into ``target`` by replacement or append."""
+    result = spark.sql(sql, args=params)
+    current = store.read(WAREHOUSE, target)
+    if mode == "append" and current is not None:
+        new = merge.append(current, result)
+    elif mode in ("append", "replace"):
+        new = merge.replace(result)
+    else:
+        raise ValueError(f"mode must be 'replace' or 'append', not {mode!r}")
+    store.write(WAREHOUSE, target, new)
+    return store.read(WAREHOUSE, target)
+
+
+def sql_metric(spark: SparkSession, check_id: str, sql: str, params: dict,
+               operator: str = "==", threshold: int = 0) -> DataFrame:
+    """A scalar SQL query as a check: check_id, metric, value, outcome."""
+    from kensa.operators.checks import outcome
+    result = spark.sql(sql, args=params)
+    value = F.col(result.columns[0]).cast("bigint")
+    return result.select(F.lit(check_id).alias("check_id"), F.lit("sql_metric").alias("metric"),
+                         value.alias("value"), outcome(value, operator, threshold).alias("outcome"))
