@@ -34,7 +34,7 @@ VERSION = "_version"
 
 # Largest number of keys an upsert sends to every executor instead of
 # shuffling the target.  Measured by counting the source before the join.
-BROADCAST_KEY_LIMIT = 2_000_000
+BROADCAST_KEY_LIMIT = 500_000
 
 
 def resolve_versions(batch: DataFrame, key: Sequence[str], order: Column,
@@ -49,11 +49,7 @@ def resolve_versions(batch: DataFrame, key: Sequence[str], order: Column,
     rows.
     """
     key = list(key)
-    per_file = (
-        batch.select(*key, order.alias(ORDER), version.alias(VERSION))
-        .groupBy(*key, ORDER)
-        .agg(F.min(VERSION).alias("_lo"), F.max(VERSION).alias("_hi"))
-    )
+    per_file = _per_file(batch, key, order, version)
     agree = F.col("_lo").eqNullSafe(F.col("_hi"))
     conflicts = per_file.filter(~agree).select(*key, ORDER)
     resolved = (
@@ -64,6 +60,22 @@ def resolve_versions(batch: DataFrame, key: Sequence[str], order: Column,
     return resolved, conflicts
 
 
+def _per_file(batch: DataFrame, key: list[str], order: Column, version: Column) -> DataFrame:
+    return (batch.select(*key, order.alias(ORDER), version.alias(VERSION))
+            .groupBy(*key, ORDER)
+            .agg(F.min(VERSION).alias("_lo"), F.max(VERSION).alias("_hi")))
+
+
+def file_versions(batch: DataFrame, key: Sequence[str], order: Column,
+                  version: Column) -> DataFrame:
+    """Every usable (non-conflicting) version of every key and file: key
+    columns, ``_order`` and ``_version``; the history that ``resolve_versions``
+    reduces to its last entry."""
+    per_file = _per_file(batch, list(key), order, version)
+    return (per_file.filter(F.col("_lo").eqNullSafe(F.col("_hi")))
+            .select(*key, ORDER, F.col("_lo").alias(VERSION)))
+
+
 def rows_of(batch: DataFrame, groups: DataFrame, key: Sequence[str],
             order: Column) -> DataFrame:
     """Rows of ``batch`` whose key and file appear in ``groups``
@@ -132,3 +144,27 @@ def refresh_window(target: DataFrame, fresh: DataFrame, date_col: str, since) ->
     old = target.filter(~F.coalesce(F.col(date_col) >= since_lit, F.lit(False)))
     new = fresh.filter(F.col(date_col) >= since_lit)
     return old.unionByName(new.select(*target.columns))
+
+
+def upsert_latest(target: DataFrame, source: DataFrame, key: Sequence[str],
+                  source_keys: int | None = None) -> DataFrame:
+    """Merge ``source`` into ``target`` where both carry their file order in
+    ``_order``: per key, the row with the later order wins (the source on a
+    tie, so re-applying a file changes nothing).  The result does not depend
+    on the order in which batches arrive.
+
+    The target is scanned but never shuffled when the source keys are
+    broadcast (``source_keys`` at most ``BROADCAST_KEY_LIMIT``): unmatched
+    target rows pass through, and only the matched target keys meet the
+    source.
+    """
+    key = list(key)
+    src_keys = source.select(*key, F.col(ORDER).alias("_s_order"))
+    small = source_keys is not None and source_keys <= BROADCAST_KEY_LIMIT
+    probe = F.broadcast(src_keys) if small else src_keys
+    t = target.join(probe, key, "left")
+    keep_target = t.filter(F.col("_s_order").isNull() | (F.col(ORDER) > F.col("_s_order"))).drop("_s_order")
+    matched = t.filter(F.col("_s_order").isNotNull()).select(*key, F.col(ORDER).alias("_t_order"))
+    src = source.join(matched, key, "left").filter(
+        F.col("_t_order").isNull() | (F.col(ORDER) >= F.col("_t_order"))).drop("_t_order")
+    return keep_target.unionByName(src.select(*target.columns))

@@ -17,7 +17,7 @@ from kensa.functions import parse
 from kensa.operators import merge
 from kensa.operators.suite import quality_gate as gate
 from kensa.operators.tables import TableStore
-from kensa.plans import feeds, loads, mart, reports, suites
+from kensa.plans import feeds, loads, mart, reports, runs, suites
 from kensa.plans.landing import Landing
 from kensa.session import new_workspace
 from kensa.sources import files
@@ -92,28 +92,12 @@ def load_area_managers(spark: SparkSession, landing: str) -> DataFrame:
 # Daily mart
 # ---------------------------------------------------------------------------
 
-def refresh_mart(store: TableStore, fresh: DataFrame, as_of,
-                 days: int = mart.WINDOW_DAYS) -> DataFrame:
-    """Replace the mart rows dated on or after ``as_of - days`` with ``fresh``
-    and keep older rows; the table is partitioned by order month, and a month
-    the refresh empties is absent from the new version."""
-    since = mart.window_start(as_of, days)
-    current = store.read(loads.WAREHOUSE, "daily_area_sales")
-    fresh = mart.with_order_month(fresh)
-    if current is None:
-        new = fresh.filter(F.col("order_day") >= F.lit(since))
-    else:
-        new = merge.refresh_window(current, fresh.select(*current.columns), "order_day", since)
-    store.write(loads.WAREHOUSE, "daily_area_sales", new, partition_by=("order_month",))
-    return store.read(loads.WAREHOUSE, "daily_area_sales").select(*mart.MART_COLUMNS)
-
-
 def daily_area_sales(spark: SparkSession, landing: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Refresh the daily area mart for ``as_of`` from the current lines,
     budgets and return marks, and return the mart."""
     land = Landing(spark, landing)
     fresh = mart.daily_area_sales(land.lines(), land.budgets(), land.returns(), as_of)
-    return refresh_mart(_store(spark, "daily-mart"), fresh, as_of)
+    return runs.refresh_mart(_store(spark, "daily-mart"), fresh, as_of)
 
 
 # ---------------------------------------------------------------------------
@@ -539,3 +523,58 @@ def custom_sql_metric(spark: SparkSession, landing: str, sql: str = METRIC_SQL,
     Landing(spark, landing).lines().createOrReplaceTempView(view)
     return loads.sql_metric(spark, "sql_metric:profit_above_sales", sql, {"source": view},
                             operator, threshold)
+
+
+# ---------------------------------------------------------------------------
+# Runs
+# ---------------------------------------------------------------------------
+
+REPLAY_START = dt.date(2024, 10, 1)
+REPLAY_END = dt.date(2024, 12, 31)
+
+
+def load_masters_run(spark: SparkSession, landing: str, run_ts=None) -> DataFrame:
+    """Validate, stage and replace the five masters in order; one summary row
+    per master (rows loaded, checks, failed checks)."""
+    land = Landing(spark, landing)
+    raw = {f.table: land.raw(f) for f in feeds.MASTERS}
+    run_ts = run_ts or dt.datetime.now().replace(microsecond=0)
+    return runs.load_masters(spark, _store(spark, "masters-run"), raw, run_ts,
+                             new_workspace(spark, "reports"))
+
+
+def load_daily_run(spark: SparkSession, landing: str, day=DEFAULT_RUN_DATE) -> DataFrame:
+    """The daily run of ``day`` on a warehouse holding every earlier file:
+    feed checks, landing, layer checks, mart refresh and reconciliation.
+    Returns the run's check results."""
+    land = Landing(spark, landing)
+    raw = {f.table: land.raw(f) for f in feeds.ALL_FEEDS}
+    masters = {f.table: raw[f.table] for f in feeds.MASTERS}
+    daily = runs.DailyRun(spark, _store(spark, "daily-run"), new_workspace(spark, "reports"))
+    daily.bootstrap(raw, mart.as_date(day))
+    return daily.run(raw, masters, day)
+
+
+def replay_daily_mart(spark: SparkSession, landing: str, start=REPLAY_START,
+                      end=REPLAY_END) -> DataFrame:
+    """The mart left by the daily runs of ``start`` to ``end``, each seeing
+    only files arrived by its day, computed in one pass and written."""
+    land = Landing(spark, landing)
+    replayed = runs.replay_daily_mart(land.raw(feeds.TRANSACTIONS), land.raw(feeds.RETURNS),
+                                      land.budgets(), start, end)
+    store = _store(spark, "replay")
+    store.write(loads.WAREHOUSE, runs.MART_TABLE, mart.with_order_month(replayed),
+                partition_by=("order_month",))
+    return store.read(loads.WAREHOUSE, runs.MART_TABLE).select(*mart.MART_COLUMNS)
+
+
+def resume_transaction_load(spark: SparkSession, landing: str, batch_files: int = 256) -> DataFrame:
+    """Load the transaction files in batches, stopping after the first batch
+    as an interrupted job would, then restart until done; a further restart
+    finds nothing pending.  Returns the warehouse table."""
+    raw = Landing(spark, landing).raw(feeds.TRANSACTIONS)
+    loader = runs.IncrementalFeedLoad(_store(spark, "resume"), feeds.TRANSACTIONS)
+    loader.run(raw, batch_files=batch_files, max_batches=1)
+    loader.run(raw, batch_files=batch_files)
+    loader.run(raw, batch_files=batch_files)
+    return loader.table()

@@ -30,7 +30,7 @@ class Landing:
 
     def current(self, feed: Feed) -> DataFrame:
         """A file feed (or budgets) as its upsert load leaves it."""
-        return feed_batch(self.raw(feed), feed).current
+        return feed_batch(self.raw(feed), feed).current.select(*feed.names)
 
     def lines(self) -> DataFrame:
         return self.current(feeds.TRANSACTIONS)

@@ -51,7 +51,7 @@ def key_is_valid(feed: Feed) -> Column:
 class BatchResult:
     """Outcome of resolving an ordered batch of feed rows."""
 
-    current: DataFrame      # one typed row per key: the latest usable version
+    current: DataFrame      # one typed row per key: the latest usable version, with _order
     bad_key: DataFrame      # raw rows whose key is missing or malformed
     conflicts: DataFrame    # raw rows of keys with differing rows in one file
 
@@ -73,7 +73,7 @@ def feed_batch(raw: DataFrame, feed: Feed) -> BatchResult:
     version = F.struct(*[F.col(c) for c in feed.names])
     keyed = good.select(*typed_key, order.alias("_o"), version.alias("_v"))
     resolved, conflicts = merge.resolve_versions(keyed, feed.key, F.col("_o"), F.col("_v"))
-    current = feed.typed(resolved.select(f"{merge.VERSION}.*"))
+    current = feed.typed(resolved.select(f"{merge.VERSION}.*", merge.ORDER), keep=(merge.ORDER,))
     conflict_rows = (
         good.select(*typed_key, order.alias(merge.ORDER), *[F.col(c).alias(f"_raw_{c}") for c in raw.columns])
         .join(conflicts, [*feed.key, merge.ORDER], "left_semi")
@@ -82,6 +82,17 @@ def feed_batch(raw: DataFrame, feed: Feed) -> BatchResult:
     return BatchResult(current, bad, conflict_rows)
 
 
+def feed_batch_versions(raw: DataFrame, feed: Feed) -> DataFrame:
+    """Every usable version per key and file of a batch (raw text in
+    ``_version``, file order in ``_order``), conflicting files left out."""
+    has_files = FILE_NAME in raw.columns
+    order = file_order() if has_files else F.struct(F.lit(0).alias("file_date"))
+    typed_key = [feeds.typed_value(F.col(k), feed.kind(k)).alias(k) for k in feed.key]
+    keyed = raw.filter(key_is_valid(feed)).select(
+        *typed_key, order.alias("_o"), F.struct(*[F.col(c) for c in feed.names]).alias("_v"))
+    return merge.file_versions(keyed, feed.key, F.col("_o"), F.col("_v"))
+
+
 def typed_feed(raw: DataFrame, feed: Feed, keep_file: bool = True,
                keep_modified: bool = False) -> DataFrame:
     """Every feed row typed, repeats and bad rows included."""
@@ -97,31 +108,45 @@ def typed_feed(raw: DataFrame, feed: Feed, keep_file: bool = True,
 # Whole-history loads from a landing folder
 # --------------------------------------------------------------------------
 
-def load_file_feed(spark: SparkSession, store: TableStore, raw: DataFrame,
-                   feed: Feed) -> DataFrame:
+def apply_batch(store: TableStore, raw: DataFrame, feed: Feed,
+                files: list[str] | None = None) -> None:
     """Stage a batch of files and upsert it into the warehouse table.
 
     Staging receives the typed rows of the batch (repeats kept); the
     quarantine receives malformed-key rows and conflicting rows; the
-    warehouse receives the upsert of the resolved batch into its current
-    content.  Returns the new warehouse table read back.
+    warehouse receives the order-aware upsert of the resolved batch, and the
+    new version records every file applied so far.  The warehouse keeps each
+    row's file order (``_order``), so batches may arrive in any order.
     """
     batch = feed_batch(raw, feed)
     store.write(STAGING, feed.table, typed_feed(raw, feed))
     store.write(QUARANTINE, f"{feed.table}_bad_key", batch.bad_key)
     store.write(QUARANTINE, f"{feed.table}_conflicts", batch.conflicts)
-    resolved = store.write_once("scratch", f"{feed.table}_resolved", batch.current)
     target = store.read(WAREHOUSE, feed.table)
     if target is None:
-        new = resolved
+        new = batch.current
     else:
-        new = merge.upsert(target, resolved, feed.key, source_keys=resolved.count())
-    files = None
+        resolved = store.write_once("scratch", f"{feed.table}_resolved", batch.current)
+        new = merge.upsert_latest(target, resolved, feed.key, source_keys=resolved.count())
+    applied = None
     if FILE_NAME in raw.columns:
-        files = [r[0] for r in raw.select(FILE_NAME).distinct().collect()]
-        files = store.applied_files(WAREHOUSE, feed.table) | set(files)
-    store.write(WAREHOUSE, feed.table, new, applied_files=files)
-    return store.read(WAREHOUSE, feed.table)
+        if files is None:
+            files = [r[0] for r in raw.select(FILE_NAME).distinct().collect()]
+        applied = store.applied_files(WAREHOUSE, feed.table) | set(files)
+    store.write(WAREHOUSE, feed.table, new, applied_files=applied)
+
+
+def warehouse_rows(store: TableStore, feed: Feed) -> DataFrame | None:
+    """The warehouse table of a feed without its bookkeeping columns."""
+    table = store.read(WAREHOUSE, feed.table)
+    return None if table is None else table.select(*feed.names)
+
+
+def load_file_feed(spark: SparkSession, store: TableStore, raw: DataFrame,
+                   feed: Feed) -> DataFrame:
+    """Stage and upsert a batch of files; return the warehouse table."""
+    apply_batch(store, raw, feed)
+    return warehouse_rows(store, feed)
 
 
 def load_budgets(spark: SparkSession, store: TableStore, raw: DataFrame) -> DataFrame:

@@ -72,7 +72,12 @@ def daily_area_sales(lines: DataFrame, budgets: DataFrame, returns: DataFrame,
     per_order = _orders_per_group(recent, ["order_day", "area"], None)
     marked = (returns.filter(F.col("return_flag") == RETURNED_MARK)
               .select("order_id", F.lit(1).alias("_returned")))
-    per_order = per_order.join(marked, "order_id", "left")
+    return mart_from_orders(per_order.join(marked, "order_id", "left"), budgets)
+
+
+def mart_from_orders(per_order: DataFrame, budgets: DataFrame) -> DataFrame:
+    """Mart rows from one row per order day, area and order (with its sales,
+    profit and quantity sums and ``_returned`` = 1 for a returned order)."""
     daily = (per_order.groupBy("order_day", "area")
              .agg(F.sum("sales").cast("decimal(38,0)").alias("total_sales"),
                   F.sum("profit").cast("decimal(38,0)").alias("total_profit"),
