@@ -17,7 +17,7 @@ from kensa.functions import parse
 from kensa.operators import merge
 from kensa.operators.suite import quality_gate as gate
 from kensa.operators.tables import TableStore
-from kensa.plans import feeds, loads, mart, reports, runs, suites
+from kensa.plans import feeds, loads, mart, models, reports, runs, suites
 from kensa.plans.landing import Landing
 from kensa.session import new_workspace
 from kensa.sources import files
@@ -578,3 +578,20 @@ def resume_transaction_load(spark: SparkSession, landing: str, batch_files: int
     loader.run(raw, batch_files=batch_files)
     loader.run(raw, batch_files=batch_files)
     return loader.table()
+
+
+# ---------------------------------------------------------------------------
+# Models
+# ---------------------------------------------------------------------------
+
+def return_risk_model(spark: SparkSession, landing: str, split=dt.date(2024, 10, 1)) -> DataFrame:
+    """Return probability of every order dated on or after ``split``, from a
+    model trained on earlier orders."""
+    land = Landing(spark, landing)
+    return models.return_risk(land.lines(), land.returns(), land.master(feeds.CUSTOMERS),
+                              land.master(feeds.PRODUCTS), split)
+
+
+def daily_sales_forecast(spark: SparkSession, landing: str, horizon: int = 30) -> DataFrame:
+    """Each area's daily sales forecast for the 30 days after its history."""
+    return models.daily_sales_forecast(Landing(spark, landing).lines(), horizon)
