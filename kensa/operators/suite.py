@@ -50,8 +50,8 @@ def _key_check(df: DataFrame, check: Check) -> DataFrame:
 
 
 def run_suite(df: DataFrame, checks: Sequence[Check], key_df: DataFrame | None = None) -> DataFrame:
-    """One result row per check, in the order given: check_id, metric, value,
-    outcome (plus operator and threshold).
+    """One result row per check: check_id, metric, value, outcome (plus
+    operator and threshold).
 
     ``key_df`` is the table key checks run on when ``df`` is an enriched copy
     whose joins may repeat rows; it defaults to ``df``."""
@@ -66,12 +66,7 @@ def run_suite(df: DataFrame, checks: Sequence[Check], key_df: DataFrame | None =
         if not c.is_row_level:
             parts.append(_key_check(key_df, c))
     results = reduce(DataFrame.unionByName, parts)
-    order = {c.check_id: i for i, c in enumerate(checks)}
-    order_col = F.create_map(*[x for k, v in order.items() for x in (F.lit(k), F.lit(v))])
-    return (results
-            .withColumn("outcome", _outcome_expr())
-            .withColumn("_pos", order_col[F.col("check_id")])
-            .orderBy("_pos").drop("_pos"))
+    return results.withColumn("outcome", _outcome_expr())
 
 
 def _outcome_expr():

@@ -30,7 +30,7 @@ def write_results(results: DataFrame, dest: str, dataset: str, run_ts: dt.dateti
     (results.select(F.lit(dataset.upper()).alias("dataset"), "check_id", "metric",
                     "value", "outcome",
                     F.lit(run_ts).cast("timestamp").alias("run_ts"))
-     .coalesce(1)
+     .repartition(1)
      .write.mode("overwrite").option("header", True).csv(path))
     return path
 
