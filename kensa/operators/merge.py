@@ -48,8 +48,21 @@ def resolve_versions(batch: DataFrame, key: Sequence[str], order: Column,
     has the key columns and ``_order`` of every key and file with differing
     rows.
     """
+    return resolve_per_file(per_file_versions(batch, key, order, version), key)
+
+
+def per_file_versions(batch: DataFrame, key: Sequence[str], order: Column,
+                      version: Column) -> DataFrame:
+    """Step 1: per key and file, the smallest and largest version (``_lo``,
+    ``_hi``); equal means the file holds one distinct row for the key."""
+    return (batch.select(*key, order.alias(ORDER), version.alias(VERSION))
+            .groupBy(*key, ORDER)
+            .agg(F.min(VERSION).alias("_lo"), F.max(VERSION).alias("_hi")))
+
+
+def resolve_per_file(per_file: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Step 2: ``(resolved, conflicts)`` from the per-file versions."""
     key = list(key)
-    per_file = _per_file(batch, key, order, version)
     agree = F.col("_lo").eqNullSafe(F.col("_hi"))
     conflicts = per_file.filter(~agree).select(*key, ORDER)
     resolved = (
@@ -61,9 +74,7 @@ def resolve_versions(batch: DataFrame, key: Sequence[str], order: Column,
 
 
 def _per_file(batch: DataFrame, key: list[str], order: Column, version: Column) -> DataFrame:
-    return (batch.select(*key, order.alias(ORDER), version.alias(VERSION))
-            .groupBy(*key, ORDER)
-            .agg(F.min(VERSION).alias("_lo"), F.max(VERSION).alias("_hi")))
+    return per_file_versions(batch, key, order, version)
 
 
 def file_versions(batch: DataFrame, key: Sequence[str], order: Column,

@@ -113,34 +113,38 @@ def _report(spark: SparkSession, results: DataFrame, dataset: str, run_ts=None,
     return read_results(spark, [path]).select(*results.columns)
 
 
-def feed_suite_results(spark: SparkSession, landing: str) -> dict[str, tuple[str, DataFrame]]:
-    """The ten feed suites as lazy result tables: suite name -> (table, results)."""
-    land = Landing(spark, landing)
-    raw = land.raw
-    return {
-        "validate_maker_feed": ("maker_master", suites.validate_makers(raw(feeds.MAKERS))),
-        "validate_area_manager_feed": ("area_managers", suites.validate_area_managers(raw(feeds.AREA_MANAGERS))),
-        "validate_post_code_feed": ("post_code_data", suites.validate_post_codes(raw(feeds.POST_CODES))),
-        "validate_customer_feed": ("customer_master", suites.validate_customers(
-            raw(feeds.CUSTOMERS), raw(feeds.POST_CODES))),
-        "validate_product_feed": ("product_master", suites.validate_products(
-            raw(feeds.PRODUCTS), raw(feeds.MAKERS))),
-        "validate_budget_feed": ("budget_master", suites.validate_budgets(
-            raw(feeds.BUDGETS), raw(feeds.AREA_MANAGERS))),
-        "validate_transaction_feed": ("transaction_data", suites.validate_transactions(
-            raw(feeds.TRANSACTIONS), raw(feeds.CUSTOMERS), raw(feeds.POST_CODES),
-            raw(feeds.AREA_MANAGERS), raw(feeds.PRODUCTS))),
-        "validate_return_feed": ("return_marks", suites.validate_returns(raw(feeds.RETURNS))),
-        "validate_precipitation_feed": ("precipitation_obs", suites.validate_precipitation(
-            raw(feeds.PRECIPITATION))),
-        "validate_temperature_feed": ("temperature_obs", suites.validate_temperature(
-            raw(feeds.TEMPERATURE))),
-    }
+FEED_SUITES = {
+    "validate_maker_feed": ("maker_master", lambda raw: suites.validate_makers(raw(feeds.MAKERS))),
+    "validate_area_manager_feed": ("area_managers",
+                                   lambda raw: suites.validate_area_managers(raw(feeds.AREA_MANAGERS))),
+    "validate_post_code_feed": ("post_code_data", lambda raw: suites.validate_post_codes(raw(feeds.POST_CODES))),
+    "validate_customer_feed": ("customer_master", lambda raw: suites.validate_customers(
+        raw(feeds.CUSTOMERS), raw(feeds.POST_CODES))),
+    "validate_product_feed": ("product_master", lambda raw: suites.validate_products(
+        raw(feeds.PRODUCTS), raw(feeds.MAKERS))),
+    "validate_budget_feed": ("budget_master", lambda raw: suites.validate_budgets(
+        raw(feeds.BUDGETS), raw(feeds.AREA_MANAGERS))),
+    "validate_transaction_feed": ("transaction_data", lambda raw: suites.validate_transactions(
+        raw(feeds.TRANSACTIONS), raw(feeds.CUSTOMERS), raw(feeds.POST_CODES),
+        raw(feeds.AREA_MANAGERS), raw(feeds.PRODUCTS))),
+    "validate_return_feed": ("return_marks", lambda raw: suites.validate_returns(raw(feeds.RETURNS))),
+    "validate_precipitation_feed": ("precipitation_obs", lambda raw: suites.validate_precipitation(
+        raw(feeds.PRECIPITATION))),
+    "validate_temperature_feed": ("temperature_obs", lambda raw: suites.validate_temperature(
+        raw(feeds.TEMPERATURE))),
+}
+
+
+def feed_suite_results(spark: SparkSession, landing: str,
+                       names=tuple(FEED_SUITES)) -> dict[str, tuple[str, DataFrame]]:
+    """Feed suites as lazy result tables: suite name -> (table, results)."""
+    raw = Landing(spark, landing).raw
+    return {name: (FEED_SUITES[name][0], FEED_SUITES[name][1](raw)) for name in names}
 
 
 def _feed_suite(name: str):
     def job(spark: SparkSession, landing: str, run_ts=None) -> DataFrame:
-        table, results = feed_suite_results(spark, landing)[name]
+        table, results = feed_suite_results(spark, landing, (name,))[name]
         return _report(spark, results, table, run_ts)
     job.__name__ = name
     return job

@@ -22,7 +22,14 @@ class Landing:
         self.root = root.rstrip("/")
 
     def raw(self, feed: Feed | str) -> DataFrame:
-        return feeds.read_feed(self.spark, self.root, feed)
+        """Raw rows of a feed, spread over the cluster's cores when the
+        landed files give fewer input splits than that (a single small
+        file); large landings already give many splits and are read as is."""
+        df = feeds.read_feed(self.spark, self.root, feed)
+        cores = self.spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores // 2:
+            df = df.repartition(cores)
+        return df
 
     def master(self, feed: Feed) -> DataFrame:
         """A master as its replacement load leaves it: every row, typed."""

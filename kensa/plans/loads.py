@@ -56,23 +56,35 @@ class BatchResult:
     conflicts: DataFrame    # raw rows of keys with differing rows in one file
 
 
-def feed_batch(raw: DataFrame, feed: Feed) -> BatchResult:
+def _keyed(raw: DataFrame, feed: Feed) -> tuple[DataFrame, list[Column], Column]:
+    has_files = FILE_NAME in raw.columns
+    order = file_order() if has_files else F.struct(F.lit(0).alias("file_date"))
+    typed_key = [feeds.typed_value(F.col(k), feed.kind(k)).alias(k) for k in feed.key]
+    return raw.filter(key_is_valid(feed)), typed_key, order
+
+
+def per_file_versions(raw: DataFrame, feed: Feed) -> DataFrame:
+    """Per key and file of a batch: the smallest and largest raw row."""
+    good, typed_key, order = _keyed(raw, feed)
+    version = F.struct(*[F.col(c) for c in feed.names])
+    keyed = good.select(*typed_key, order.alias("_o"), version.alias("_v"))
+    return merge.per_file_versions(keyed, feed.key, F.col("_o"), F.col("_v"))
+
+
+def feed_batch(raw: DataFrame, feed: Feed, per_file: DataFrame | None = None) -> BatchResult:
     """Resolve raw feed rows (all files of the batch) to the rows the ordered
     per-file upserts would leave: one typed row per key, the version from the
     latest file that holds exactly one distinct row for it.
 
     Rows compare as raw text over every feed column, so exact repeats within a
     file count once.  Rows without ``file_name`` form a single file.
+    ``per_file`` may pass in already materialised per-file versions.
     """
-    has_files = FILE_NAME in raw.columns
-    order = file_order() if has_files else F.struct(F.lit(0).alias("file_date"))
-    valid = key_is_valid(feed)
-    good = raw.filter(valid)
-    bad = raw.filter(~valid)
-    typed_key = [feeds.typed_value(F.col(k), feed.kind(k)).alias(k) for k in feed.key]
-    version = F.struct(*[F.col(c) for c in feed.names])
-    keyed = good.select(*typed_key, order.alias("_o"), version.alias("_v"))
-    resolved, conflicts = merge.resolve_versions(keyed, feed.key, F.col("_o"), F.col("_v"))
+    good, typed_key, order = _keyed(raw, feed)
+    bad = raw.filter(~key_is_valid(feed))
+    if per_file is None:
+        per_file = per_file_versions(raw, feed)
+    resolved, conflicts = merge.resolve_per_file(per_file, feed.key)
     current = feed.typed(resolved.select(f"{merge.VERSION}.*", merge.ORDER), keep=(merge.ORDER,))
     conflict_rows = (
         good.select(*typed_key, order.alias(merge.ORDER), *[F.col(c).alias(f"_raw_{c}") for c in raw.columns])
@@ -118,8 +130,9 @@ def apply_batch(store: TableStore, raw: DataFrame, feed: Feed,
     new version records every file applied so far.  The warehouse keeps each
     row's file order (``_order``), so batches may arrive in any order.
     """
-    batch = feed_batch(raw, feed)
     store.write(STAGING, feed.table, typed_feed(raw, feed))
+    per_file = store.write_once("scratch", f"{feed.table}_versions", per_file_versions(raw, feed))
+    batch = feed_batch(raw, feed, per_file)
     store.write(QUARANTINE, f"{feed.table}_bad_key", batch.bad_key)
     store.write(QUARANTINE, f"{feed.table}_conflicts", batch.conflicts)
     target = store.read(WAREHOUSE, feed.table)
