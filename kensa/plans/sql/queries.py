@@ -23,11 +23,17 @@ _NEEDS = {
     "returns_by_area_month": ("lines", "returns"),
     "delete_old_transactions": ("lines",),
     "validate_mart_days": ("lines",),
+    "discount_distribution_distance": ("lines",),
+    "append_transaction_files": ("typed",),
+    "reload_staging": ("typed",),
 }
 
 _PLAIN = ("duplicate_row_ids", "customer_address_mismatches", "transaction_column_profile",
           "missing_with_sentinels", "lines_missed_by_mart", "feed_file_manifest",
-          "validate_maker_feed", "validate_return_feed", "validate_budget_feed")
+          "validate_maker_feed", "validate_return_feed", "validate_budget_feed",
+          "validate_post_code_feed", "validate_area_manager_feed", "typed_transaction_feed",
+          "load_customer_master", "load_product_master", "load_post_codes", "load_makers",
+          "load_area_managers", "copy_files_by_pattern", "stream_file_checks")
 
 _CURRENT_TABLES = {
     "load_transactions": "lines",
