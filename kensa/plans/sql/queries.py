@@ -26,6 +26,7 @@ _NEEDS = {
     "discount_distribution_distance": ("lines",),
     "append_transaction_files": ("typed",),
     "reload_staging": ("typed",),
+    "validate_warehouse_transactions": ("lines", "typed"),
 }
 
 _PLAIN = ("duplicate_row_ids", "customer_address_mismatches", "transaction_column_profile",
@@ -33,7 +34,8 @@ _PLAIN = ("duplicate_row_ids", "customer_address_mismatches", "transaction_colum
           "validate_maker_feed", "validate_return_feed", "validate_budget_feed",
           "validate_post_code_feed", "validate_area_manager_feed", "typed_transaction_feed",
           "load_customer_master", "load_product_master", "load_post_codes", "load_makers",
-          "load_area_managers", "copy_files_by_pattern", "stream_file_checks")
+          "load_area_managers", "copy_files_by_pattern", "stream_file_checks",
+          "validate_transaction_feed", "validate_customer_feed", "validate_product_feed")
 
 _CURRENT_TABLES = {
     "load_transactions": "lines",
