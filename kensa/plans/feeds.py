@@ -57,6 +57,8 @@ class Feed:
     key: tuple[str, ...] = ()
     has_files: bool = True
     headers: tuple[str, ...] = field(default=())
+    # warehouse partition: (column name, kind of expression over typed rows)
+    partition: tuple[str, str] | None = None
 
     @property
     def names(self) -> list[str]:
@@ -65,6 +67,18 @@ class Feed:
     def kind(self, name: str) -> str:
         return dict(self.columns)[name]
 
+    def partition_value(self) -> Column | None:
+        """Warehouse partition of a typed row (the month it belongs to)."""
+        if self.partition is None:
+            return None
+        _, kind = self.partition
+        if kind == "order_month":
+            return F.date_format("order_day", "yyyy-MM")
+        if kind == "observation_month":
+            return F.when(F.col("year_now").isNotNull() & F.col("month_now").isNotNull(),
+                          F.format_string("%04d-%02d", "year_now", "month_now"))
+        raise ValueError(f"unknown partition kind {kind!r}")
+
     def typed(self, raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         """Type every column by its kind; ``keep`` columns pass through as they are."""
         cols = [typed_value(F.col(c), k).alias(c) for c, k in self.columns]
@@ -87,6 +101,7 @@ TRANSACTIONS = Feed(
         "sub_category product_name sales:decimal0 quantity:decimal0 discount_rate:rate profit:decimal0"
     ),
     key=("row_id",),
+    partition=("order_month", "order_month"),
     # Landing CSV header of the transaction feed, in column order.
     headers=(
         "行 ID", "オーダー ID", "オーダー日", "出荷日", "出荷モード", "顧客 ID", "顧客名",
@@ -124,6 +139,7 @@ PRECIPITATION = Feed(
         "day_monthtop1_value_until_the_day_before:int year_statistics_start:int"
     ),
     key=WEATHER_KEY,
+    partition=("obs_month", "observation_month"),
 )
 
 TEMPERATURE = Feed(
@@ -151,6 +167,7 @@ TEMPERATURE = Feed(
         "day_monthtop1_temperature_until_the_day_before:int year_statistics_start:int"
     ),
     key=WEATHER_KEY,
+    partition=("obs_month", "observation_month"),
 )
 
 CUSTOMERS = Feed(

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from kensa.functions import parse
 from kensa.operators import merge
-from kensa.operators.tables import TableStore
+from kensa.operators.tables import TableStore, partition_dir
 from kensa.plans import feeds
 from kensa.plans.feeds import FILE_MODIFIED_AT, FILE_NAME, Feed
 
@@ -129,24 +129,47 @@ def apply_batch(store: TableStore, raw: DataFrame, feed: Feed,
     warehouse receives the order-aware upsert of the resolved batch, and the
     new version records every file applied so far.  The warehouse keeps each
     row's file order (``_order``), so batches may arrive in any order.
+
+    A partitioned warehouse table (by month) rewrites only the partitions
+    the batch touches: those of its new versions and those holding the
+    versions they replace, found with a semi join that reads only the key
+    and partition columns of the table.
     """
     store.write(STAGING, feed.table, typed_feed(raw, feed))
     per_file = store.write_once("scratch", f"{feed.table}_versions", per_file_versions(raw, feed))
     batch = feed_batch(raw, feed, per_file)
     store.write(QUARANTINE, f"{feed.table}_bad_key", batch.bad_key)
     store.write(QUARANTINE, f"{feed.table}_conflicts", batch.conflicts)
-    target = store.read(WAREHOUSE, feed.table)
-    if target is None:
-        new = batch.current
-    else:
-        resolved = store.write_once("scratch", f"{feed.table}_resolved", batch.current)
-        new = merge.upsert_latest(target, resolved, feed.key, source_keys=resolved.count())
     applied = None
     if FILE_NAME in raw.columns:
         if files is None:
             files = [r[0] for r in raw.select(FILE_NAME).distinct().collect()]
         applied = store.applied_files(WAREHOUSE, feed.table) | set(files)
-    store.write(WAREHOUSE, feed.table, new, applied_files=applied)
+    part = feed.partition_value()
+    current = batch.current if part is None else batch.current.withColumn(feed.partition[0], part)
+    partition_by = () if part is None else (feed.partition[0],)
+    target = store.read(WAREHOUSE, feed.table)
+    if target is None:
+        store.write(WAREHOUSE, feed.table, current, partition_by, applied_files=applied)
+        return
+    resolved = store.write_once("scratch", f"{feed.table}_resolved", current)
+    n = resolved.count()
+    if part is None:
+        new = merge.upsert_latest(target, resolved, feed.key, source_keys=n)
+        store.write(WAREHOUSE, feed.table, new, applied_files=applied)
+        return
+    column = feed.partition[0]
+    keys = resolved.select(*feed.key)
+    if n <= merge.BROADCAST_KEY_LIMIT:
+        keys = F.broadcast(keys)
+    old = target.select(*feed.key, column).join(keys, list(feed.key), "left_semi").select(column)
+    touched = {r[0] for r in old.union(resolved.select(column)).distinct().collect()}
+    in_touched = F.col(column).isin(*[m for m in touched if m is not None])
+    if None in touched:
+        in_touched = in_touched | F.col(column).isNull()
+    new = merge.upsert_latest(target.filter(in_touched), resolved, feed.key, source_keys=n)
+    store.write_partitions(WAREHOUSE, feed.table, new, column,
+                           [partition_dir(column, m) for m in touched], applied_files=applied)
 
 
 def warehouse_rows(store: TableStore, feed: Feed) -> DataFrame | None:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from kensa.functions import parse
 from kensa.operators import merge
-from kensa.operators.tables import TableStore
+from kensa.operators.tables import TableStore, partition_dir
 from kensa.plans import feeds, loads, mart, suites
 from kensa.plans.feeds import FILE_MODIFIED_AT, FILE_NAME, Feed
 from kensa.sources.results import write_results
@@ -182,16 +182,26 @@ MART_TABLE = "daily_area_sales"
 def refresh_mart(store: TableStore, fresh: DataFrame, as_of,
                  days: int = mart.WINDOW_DAYS) -> DataFrame:
     """Replace the mart rows dated on or after ``as_of - days`` with ``fresh``
-    and keep older rows.  The table is partitioned by order month; a month
-    the refresh empties is absent from the new version."""
+    and keep older rows.
+
+    The mart is partitioned by order month.  Only the months from the window
+    start onward are rewritten (carrying the older days of the first month);
+    earlier months stay in the versions that hold them, and a rewritten month
+    left without rows disappears from the table."""
     since = mart.window_start(as_of, days)
+    fresh = mart.with_order_month(fresh).filter(F.col("order_day") >= F.lit(since))
+    column = "order_month"
     current = store.read(loads.WAREHOUSE, MART_TABLE)
-    fresh = mart.with_order_month(fresh)
     if current is None:
-        new = fresh.filter(F.col("order_day") >= F.lit(since))
+        store.write(loads.WAREHOUSE, MART_TABLE, fresh, partition_by=(column,))
     else:
-        new = merge.refresh_window(current, fresh.select(*current.columns), "order_day", since)
-    store.write(loads.WAREHOUSE, MART_TABLE, new, partition_by=("order_month",))
+        first = since.strftime("%Y-%m")
+        prefix = f"{column}="
+        touched = [f for f in store.partitions(loads.WAREHOUSE, MART_TABLE)
+                   if f[len(prefix):] >= first and f != partition_dir(column, None)]
+        kept = current.filter((F.col(column) >= F.lit(first)) & (F.col("order_day") < F.lit(since)))
+        new = kept.unionByName(fresh.select(*current.columns))
+        store.write_partitions(loads.WAREHOUSE, MART_TABLE, new, column, touched)
     return store.read(loads.WAREHOUSE, MART_TABLE).select(*mart.MART_COLUMNS)
 
 

@@ -60,3 +60,20 @@ def test_order_day_filter_reaches_warehouse_scan(spark, sf0001):
     plan = fresh._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(order_day), GreaterThanOrEqual(order_day" in plan
     assert "EvalPython" not in plan
+
+
+def test_daily_upsert_rewrites_only_touched_months(spark, sf0001):
+    raw = Landing(spark, sf0001).raw(feeds.TRANSACTIONS)
+    store = TableStore(spark, new_workspace(spark, "partial"))
+    fd = parse.file_date(F.col(feeds.FILE_NAME))
+    day = raw.agg(F.max(fd)).first()[0]
+    loads.apply_batch(store, raw.filter(fd < F.lit(day)), feeds.TRANSACTIONS)
+    first = store.partitions(loads.WAREHOUSE, feeds.TRANSACTIONS.table)
+    loads.apply_batch(store, raw.filter(fd == F.lit(day)), feeds.TRANSACTIONS)
+    after = store.partitions(loads.WAREHOUSE, feeds.TRANSACTIONS.table)
+    rewritten = {f for f, v in after.items() if first.get(f) != v}
+    assert 0 < len(rewritten) < len(first) / 4
+    full = jobs.load_transactions(spark, sf0001)
+    cols = feeds.TRANSACTIONS.names
+    assert rows_of_spark(loads.warehouse_rows(store, feeds.TRANSACTIONS), cols) == \
+        rows_of_spark(raw.sparkSession.createDataFrame([], full.schema).unionByName(full), cols)
