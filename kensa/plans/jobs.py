@@ -599,3 +599,10 @@ def return_risk_model(spark: SparkSession, landing: str, split=dt.date(2024, 10,
 def daily_sales_forecast(spark: SparkSession, landing: str, horizon: int = 30) -> DataFrame:
     """Each area's daily sales forecast for the 30 days after its history."""
     return models.daily_sales_forecast(Landing(spark, landing).lines(), horizon)
+
+
+def forecast_backtest(spark: SparkSession, landing: str, cutoff=dt.date(2024, 12, 1),
+                      horizon: int = 30) -> DataFrame:
+    """Mean absolute error per area of the forecast made from lines ordered
+    before ``cutoff`` against the actual daily sales of the next days."""
+    return models.forecast_backtest(Landing(spark, landing).lines(), mart.as_date(cutoff), horizon)

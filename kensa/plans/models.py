@@ -13,7 +13,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kensa.plans import mart
@@ -131,13 +131,16 @@ def daily_sales_forecast(lines: DataFrame, horizon: int = 30, weeks: int = 8) ->
 
 def forecast_backtest(lines: DataFrame, cutoff: dt.date, horizon: int = 30) -> DataFrame:
     """Mean absolute error per area of forecasts made from lines ordered
-    before ``cutoff`` against the actual sales of the next ``horizon`` days."""
-    hist_lines = lines.filter(F.col("order_day") < F.lit(cutoff))
-    fc = daily_sales_forecast(hist_lines, horizon)
-    actual = daily_sales_history(lines).withColumnRenamed("order_day", "forecast_day")
-    w = Window.partitionBy("area")
+    before ``cutoff`` against the actual sales of the next ``horizon`` days
+    (days without sales count as zero)."""
+    history = lines.filter(F.col("order_day") < F.lit(cutoff))
+    fc = daily_sales_forecast(history, horizon)
+    actual = (lines.filter(F.col("order_day").isNotNull() & F.col("area").isNotNull())
+              .groupBy("area", F.col("order_day").alias("forecast_day"))
+              .agg(F.sum("sales").cast("double").alias("sales")))
     joined = fc.join(actual, ["area", "forecast_day"], "left").withColumn(
         "sales", F.coalesce(F.col("sales"), F.lit(0.0)))
-    return (joined.withColumn("abs_err", F.abs(F.col("forecast_sales") - F.col("sales")))
-            .select("area", F.avg("abs_err").over(w).alias("mae"), F.avg("sales").over(w).alias("mean_sales"))
-            .distinct())
+    return (joined.groupBy("area")
+            .agg(F.count(F.lit(1)).alias("days"),
+                 F.avg(F.abs(F.col("forecast_sales") - F.col("sales"))).alias("mae"),
+                 F.avg("sales").alias("mean_sales")))

@@ -27,6 +27,9 @@ _NEEDS = {
     "append_transaction_files": ("typed",),
     "reload_staging": ("typed",),
     "validate_warehouse_transactions": ("lines", "typed"),
+    "precipitation_above_daily_max": ("precipitation",),
+    "incomplete_weather_records": ("precipitation", "temperature"),
+    "validate_warehouse_keys": ("returns", "precipitation", "temperature"),
 }
 
 _PLAIN = ("duplicate_row_ids", "customer_address_mismatches", "transaction_column_profile",
@@ -35,7 +38,8 @@ _PLAIN = ("duplicate_row_ids", "customer_address_mismatches", "transaction_colum
           "validate_post_code_feed", "validate_area_manager_feed", "typed_transaction_feed",
           "load_customer_master", "load_product_master", "load_post_codes", "load_makers",
           "load_area_managers", "copy_files_by_pattern", "stream_file_checks",
-          "validate_transaction_feed", "validate_customer_feed", "validate_product_feed")
+          "validate_transaction_feed", "validate_customer_feed", "validate_product_feed",
+          "validate_precipitation_feed", "validate_temperature_feed", "validate_staging_keys")
 
 _CURRENT_TABLES = {
     "load_transactions": "lines",
@@ -43,6 +47,9 @@ _CURRENT_TABLES = {
     "stream_transaction_load": "lines",
     "load_returns": "returns",
     "load_budgets": "budgets",
+    "load_precipitation": "precipitation",
+    "load_temperature": "temperature",
+    "stream_weather_load": "precipitation",
 }
 
 
