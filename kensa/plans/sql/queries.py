@@ -39,7 +39,23 @@ _PLAIN = ("duplicate_row_ids", "customer_address_mismatches", "transaction_colum
           "load_customer_master", "load_product_master", "load_post_codes", "load_makers",
           "load_area_managers", "copy_files_by_pattern", "stream_file_checks",
           "validate_transaction_feed", "validate_customer_feed", "validate_product_feed",
-          "validate_precipitation_feed", "validate_temperature_feed", "validate_staging_keys")
+          "validate_precipitation_feed", "validate_temperature_feed", "validate_staging_keys",
+          "quarantine_invalid_transactions")
+
+# Feed suites and the tables they check, in the order of the daily and master runs.
+FEED_SUITES = (("validate_maker_feed", "maker_master"), ("validate_area_manager_feed", "area_managers"),
+               ("validate_post_code_feed", "post_code_data"), ("validate_customer_feed", "customer_master"),
+               ("validate_product_feed", "product_master"), ("validate_budget_feed", "budget_master"),
+               ("validate_transaction_feed", "transaction_data"), ("validate_return_feed", "return_marks"),
+               ("validate_precipitation_feed", "precipitation_obs"),
+               ("validate_temperature_feed", "temperature_obs"))
+
+
+def all_feed_results() -> str:
+    """Every feed suite's results with the suite and upper-case table name."""
+    return "\nUNION ALL\n".join(
+        f"SELECT '{suite}' AS suite, '{table.upper()}' AS dataset, * FROM (\n{load(suite)}\n)"
+        for suite, table in FEED_SUITES)
 
 _CURRENT_TABLES = {
     "load_transactions": "lines",
@@ -59,4 +75,11 @@ def statements() -> dict[str, str]:
         out[name] = with_current(load(name), *tables)
     for name, table in _CURRENT_TABLES.items():
         out[name] = with_current(f"SELECT * FROM {table}", table)
+    results = all_feed_results()
+    out["export_check_results"] = (
+        "SELECT dataset, check_id, metric, value, outcome, TIMESTAMP '2024-12-31 23:59:59' AS run_ts "
+        f"FROM ({results})")
+    out["quality_gate"] = (
+        "SELECT suite, count(*) AS checks, count(*) FILTER (WHERE outcome = 'fail') AS failed, "
+        f"count(*) FILTER (WHERE outcome = 'fail') = 0 AS passed FROM ({results}) GROUP BY suite")
     return out
