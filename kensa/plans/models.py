@@ -97,36 +97,25 @@ def daily_sales_history(lines: DataFrame) -> DataFrame:
             .withColumn("sales", F.coalesce(F.col("sales"), F.lit(0)).cast("double")))
 
 
-def daily_sales_forecast(lines: DataFrame, horizon: int = 30, weeks: int = 8) -> DataFrame:
+def daily_sales_forecast(lines: DataFrame, horizon: int = 30, window_days: int = 84) -> DataFrame:
     """Forecast each area's daily sales for the ``horizon`` days after its
-    last order day: the mean of the same weekday over the last ``weeks``
-    weeks, scaled by the ratio of the last four weeks to the four before
-    (damped towards 1), with a band of plus or minus two standard deviations
-    of those weekday values."""
+    last order day.
+
+    Daily sales are lumpy (a few large orders make a day), so the point
+    forecast is the median of the area's daily sales over the last
+    ``window_days`` days (zero-sales days included), which minimises the
+    absolute error; ``lower`` and ``upper`` are the 10th and 90th
+    percentiles of the same days.  Backtests on the landed history gave a
+    lower mean absolute error than weekday means or a plain mean."""
     hist = daily_sales_history(lines)
     last = hist.groupBy("area").agg(F.max("order_day").alias("last"))
-    recent = (hist.join(last, "area")
-              .filter(F.col("order_day") > F.date_sub("last", 7 * weeks))
-              .withColumn("dow", F.dayofweek("order_day"))
-              .withColumn("recent4", F.col("order_day") > F.date_sub("last", 28)))
-    level = recent.groupBy("area", "dow").agg(F.avg("sales").alias("level"),
-                                              F.stddev_samp("sales").alias("sd"))
-    trend = (recent.groupBy("area")
-             .agg(F.sum(F.when(F.col("recent4"), F.col("sales"))).alias("r"),
-                  F.sum(F.when(~F.col("recent4") & (F.col("order_day") > F.date_sub("last", 56)),
-                               F.col("sales"))).alias("p"))
-             .select("area", F.when(F.col("p") > 0,
-                                    F.least(F.greatest(F.col("r") / F.col("p"), F.lit(0.5)), F.lit(2.0)))
-                     .otherwise(F.lit(1.0)).alias("ratio")))
-    damped = F.lit(1.0) + (F.col("ratio") - F.lit(1.0)) * F.lit(0.5)
-    future = last.select("area", F.explode(F.sequence(F.date_add("last", 1),
-                                                      F.date_add("last", horizon))).alias("forecast_day"))
-    out = (future.withColumn("dow", F.dayofweek("forecast_day"))
-           .join(level, ["area", "dow"], "left").join(trend, "area", "left"))
-    point = F.greatest(F.coalesce(F.col("level"), F.lit(0.0)) * damped, F.lit(0.0))
-    band = F.coalesce(F.col("sd"), F.lit(0.0)) * 2
-    return out.select("area", "forecast_day", point.alias("forecast_sales"),
-                      F.greatest(point - band, F.lit(0.0)).alias("lower"), (point + band).alias("upper"))
+    recent = hist.join(last, "area").filter(F.col("order_day") > F.date_sub("last", window_days))
+    level = recent.groupBy("area", "last").agg(
+        F.percentile_approx("sales", [0.1, 0.5, 0.9], 10000).alias("q"))
+    future = level.select("area", "q", F.explode(F.sequence(
+        F.date_add("last", 1), F.date_add("last", horizon))).alias("forecast_day"))
+    return future.select("area", "forecast_day", F.col("q")[1].alias("forecast_sales"),
+                         F.col("q")[0].alias("lower"), F.col("q")[2].alias("upper"))
 
 
 def forecast_backtest(lines: DataFrame, cutoff: dt.date, horizon: int = 30) -> DataFrame:
