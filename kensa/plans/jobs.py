@@ -96,7 +96,8 @@ def daily_area_sales(spark: SparkSession, landing: str, as_of=DEFAULT_AS_OF) ->
     """Refresh the daily area mart for ``as_of`` from the current lines,
     budgets and return marks, and return the mart."""
     land = Landing(spark, landing)
-    fresh = mart.daily_area_sales(land.lines(), land.budgets(), land.returns(), as_of)
+    lines = land.lines_since(mart.window_start(as_of))
+    fresh = mart.daily_area_sales(lines, land.budgets(), land.returns(), as_of)
     return runs.refresh_mart(_store(spark, "daily-mart"), fresh, as_of)
 
 
@@ -247,7 +248,7 @@ def validate_mart_days(spark: SparkSession, landing: str, as_of=DEFAULT_AS_OF,
                        check_date=DEFAULT_AS_OF) -> DataFrame:
     """Distinct order days since ``check_date``: mart minus warehouse."""
     land = Landing(spark, landing)
-    lines = land.lines()
+    lines = land.lines_since(min(mart.window_start(as_of), mart.as_date(check_date)))
     fresh = mart.daily_area_sales(lines, land.budgets(), land.returns(), as_of)
     return suites.reconcile_distinct_days(fresh, lines, mart.as_date(check_date))
 

@@ -10,6 +10,7 @@ instead of materialising the loads first.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kensa.plans import feeds
 from kensa.plans.feeds import Feed
@@ -42,6 +43,25 @@ class Landing:
     def lines(self) -> DataFrame:
         return self.current(feeds.TRANSACTIONS)
 
+    def lines_since(self, since) -> DataFrame:
+        """Current lines whose order day is on or after ``since``.
+
+        Only row ids with at least one version dated in that range can have a
+        current version there, so only their versions are resolved: the raw
+        rows are semi-joined to those keys first (a broadcast or runtime
+        filter when the range is short, else a shuffle on the key that the
+        resolution then reuses).  The result equals filtering all current
+        lines, at a fraction of the cost for a recent window."""
+        feed = feeds.TRANSACTIONS
+        raw = self.raw(feed)
+        key = feeds.typed_value(F.col("row_id"), feed.kind("row_id"))
+        day = feeds.typed_value(F.col("order_day"), feed.kind("order_day"))
+        recent = (raw.filter(day >= F.lit(since)).select(key.alias("_recent_key"))
+                  .filter(F.col("_recent_key").isNotNull()).distinct())
+        pruned = raw.join(recent, key == F.col("_recent_key"), "left_semi")
+        lines = feed_batch(pruned, feed).current.select(*feed.names)
+        return lines.filter(F.col("order_day") >= F.lit(since))
+
     def returns(self) -> DataFrame:
         return self.current(feeds.RETURNS)
 

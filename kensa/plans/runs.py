@@ -238,6 +238,13 @@ def replay_daily_mart(raw_lines: DataFrame, raw_returns: DataFrame, budgets: Dat
     """
     start, end = mart.as_date(start), mart.as_date(end)
     first_day = start - dt.timedelta(days=days)
+    # only row ids with a version ordered on or after the first mart day matter
+    feed = feeds.TRANSACTIONS
+    key = feeds.typed_value(F.col("row_id"), feed.kind("row_id"))
+    day = feeds.typed_value(F.col("order_day"), feed.kind("order_day"))
+    recent = (raw_lines.filter(day >= F.lit(first_day)).select(key.alias("_recent_key"))
+              .filter(F.col("_recent_key").isNotNull()).distinct())
+    raw_lines = raw_lines.join(recent, key == F.col("_recent_key"), "left_semi")
     versions = _version_intervals(raw_lines, feeds.TRANSACTIONS, end)
     typed = feeds.TRANSACTIONS.typed(versions.select(f"{merge.VERSION}.*", "valid_from", "valid_to"),
                                      keep=("valid_from", "valid_to"))
