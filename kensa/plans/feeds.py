@@ -59,6 +59,8 @@ class Feed:
     headers: tuple[str, ...] = field(default=())
     # warehouse partition: (column name, kind of expression over typed rows)
     partition: tuple[str, str] | None = None
+    # rows grow with the business (transactions, customers, observations)
+    grows: bool = False
 
     @property
     def names(self) -> list[str]:
@@ -102,6 +104,7 @@ TRANSACTIONS = Feed(
     ),
     key=("row_id",),
     partition=("order_month", "order_month"),
+    grows=True,
     # Landing CSV header of the transaction feed, in column order.
     headers=(
         "行 ID", "オーダー ID", "オーダー日", "出荷日", "出荷モード", "顧客 ID", "顧客名",
@@ -110,7 +113,7 @@ TRANSACTIONS = Feed(
     ),
 )
 
-RETURNS = Feed("return_marks", _cols("order_id return_flag"), key=("order_id",))
+RETURNS = Feed("return_marks", _cols("order_id return_flag"), key=("order_id",), grows=True)
 
 BUDGETS = Feed(
     "budget_master",
@@ -140,6 +143,7 @@ PRECIPITATION = Feed(
     ),
     key=WEATHER_KEY,
     partition=("obs_month", "observation_month"),
+    grows=True,
 )
 
 TEMPERATURE = Feed(
@@ -168,6 +172,7 @@ TEMPERATURE = Feed(
     ),
     key=WEATHER_KEY,
     partition=("obs_month", "observation_month"),
+    grows=True,
 )
 
 CUSTOMERS = Feed(
@@ -175,6 +180,7 @@ CUSTOMERS = Feed(
     _cols("customer_id customer_name gender birthday:date marital_status blood_type prefecture "
           "carrier curry_style post_code address"),
     has_files=False,
+    grows=True,
 )
 
 PRODUCTS = Feed(

@@ -23,13 +23,14 @@ class Landing:
         self.root = root.rstrip("/")
 
     def raw(self, feed: Feed | str) -> DataFrame:
-        """Raw rows of a feed, spread over the cluster's cores when the
-        landed files give fewer input splits than that (a single small
-        file); large landings already give many splits and are read as is."""
+        """Raw rows of a feed.  A growing feed landed as very few input
+        splits (one small file) is spread over the cores, since every check
+        parses each value; landings with many splits are read as they are."""
         df = feeds.read_feed(self.spark, self.root, feed)
-        cores = self.spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores // 2:
-            df = df.repartition(cores)
+        if isinstance(feed, Feed) and feed.grows:
+            cores = self.spark.sparkContext.defaultParallelism
+            if df.rdd.getNumPartitions() < cores // 2:
+                df = df.repartition(cores)
         return df
 
     def master(self, feed: Feed) -> DataFrame:

@@ -33,11 +33,3 @@ def shared_root(spark: SparkSession) -> str:
 def new_workspace(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the shared root for one job run."""
     return f"{shared_root(spark)}/kensa/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def tune_for_batch(spark: SparkSession) -> None:
-    """Session settings the jobs rely on: adaptive execution (runtime
-    partition coalescing and skew-join splitting) and UTC timestamps."""
-    spark.conf.set("spark.sql.adaptive.enabled", "true")
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
-    spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
