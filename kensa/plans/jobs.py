@@ -9,6 +9,7 @@ session's shared checkpoint folder and return what they wrote, read back.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -423,17 +424,23 @@ def feed_file_manifest(spark: SparkSession, landing: str, keywords=MANIFEST_KEYW
 
 def archive_by_arrival_day(spark: SparkSession, landing: str, dest: str | None = None) -> DataFrame:
     """Archive every feed row under feed/year/month/day of arrival (source
-    kept) and report each partition read back from the archive."""
+    kept) and report each partition read back from the archive.
+
+    The four feeds are written as concurrent Spark jobs: each write spends
+    much of its time committing one folder per day, which overlaps well."""
     land = Landing(spark, landing)
     dest = dest or new_workspace(spark, "archive")
-    counts = []
-    for feed in feeds.FILE_FEEDS:
+
+    def archive(feed: feeds.Feed) -> DataFrame:
         raw = land.raw(feed)
         target = f"{dest}/{feed.table}"
         files.archive_by_arrival_day(raw, target)
         schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in raw.schema.fields)
         back = files.read_archive(spark, target, schema)
-        counts.append(back.groupBy(*files.ARCHIVE_PARTS).agg(F.count(F.lit(1)).alias("rows")))
+        return back.groupBy(*files.ARCHIVE_PARTS).agg(F.count(F.lit(1)).alias("rows"))
+
+    with ThreadPoolExecutor(max_workers=len(feeds.FILE_FEEDS)) as pool:
+        counts = list(pool.map(archive, feeds.FILE_FEEDS))
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)

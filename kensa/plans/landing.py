@@ -33,6 +33,7 @@ class Landing:
                 df = df.repartition(cores)
         return df
 
+
     def master(self, feed: Feed) -> DataFrame:
         """A master as its replacement load leaves it: every row, typed."""
         return feed.typed(self.raw(feed))
