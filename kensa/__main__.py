@@ -1,8 +1,10 @@
-"""Run one job from the command line, e.g. under spark-submit:
+"""Run one job from the command line:
 
-    spark-submit -m kensa daily_area_sales /data/landing --out /data/marts/daily \\
+    python -m kensa daily_area_sales /data/landing --out /data/marts/daily \\
         --param as_of=2024-12-01
 
+(on a cluster: ``spark-submit --py-files kensa.zip kensa/__main__.py ...``).
+
 The job's result is written as Parquet to ``--out`` (or shown when omitted).
 Parameters are passed as ``name=value`` text; dates are ISO dates.
 """
