@@ -95,8 +95,12 @@ def rows_of(batch: DataFrame, groups: DataFrame, key: Sequence[str],
     return tagged.join(groups, [*key, ORDER], "left_semi").drop(ORDER)
 
 
+class DuplicateKeyError(ValueError):
+    """A merge source holds a key more than once."""
+
+
 def upsert(target: DataFrame, source: DataFrame, key: Sequence[str],
-           source_keys: int | None = None) -> DataFrame:
+           source_keys: int | None = None, check_unique: bool = True) -> DataFrame:
     """Merge ``source`` into ``target`` on ``key``.
 
     Matched target rows are replaced by the source row, every non-key value
@@ -112,6 +116,10 @@ def upsert(target: DataFrame, source: DataFrame, key: Sequence[str],
     key = list(key)
     keys = source.select(*key).filter(
         F.lit(True) if not key else _all_not_null(key))
+    if check_unique:
+        repeated = keys.groupBy(*key).count().filter(F.col("count") > 1).limit(1).collect()
+        if repeated:
+            raise DuplicateKeyError(f"merge source repeats key {tuple(repeated[0])[:-1]}")
     if source_keys is not None and source_keys <= BROADCAST_KEY_LIMIT:
         keys = F.broadcast(keys)
     kept = target.join(keys, key, "left_anti")

@@ -113,3 +113,13 @@ def test_refresh_window_keeps_older_rows(spark):
     fresh = spark.createDataFrame([(dt.date(2024, 1, 25), 3)], "d date, v int")
     got = sorted(r["v"] for r in merge.refresh_window(old, fresh, "d", dt.date(2024, 1, 10)).collect())
     assert got == [1, 3, 9]
+
+
+def test_upsert_rejects_repeated_source_keys(spark):
+    import pytest
+    target = spark.createDataFrame([(1, "a")], "k int, v string")
+    source = spark.createDataFrame([(2, "b"), (2, "c"), (None, "n"), (None, "m")], "k int, v string")
+    with pytest.raises(merge.DuplicateKeyError):
+        merge.upsert(target, source, ["k"])
+    ok = spark.createDataFrame([(2, "b"), (None, "n"), (None, "m")], "k int, v string")
+    assert merge.upsert(target, ok, ["k"]).count() == 4
