@@ -99,29 +99,33 @@ def daily_sales_history(lines: DataFrame) -> DataFrame:
 
 def daily_sales_forecast(lines: DataFrame, horizon: int = 30, window_days: int = 84) -> DataFrame:
     """Forecast each area's daily sales for the ``horizon`` days after its
-    last order day.
-
-    Daily sales are lumpy (a few large orders make a day), so the point
-    forecast is the median of the area's daily sales over the last
-    ``window_days`` days (zero-sales days included), which minimises the
-    absolute error; ``lower`` and ``upper`` are the 10th and 90th
-    percentiles of the same days.  Backtests on the landed history gave a
-    lower mean absolute error than weekday means or a plain mean."""
+    last order day from the last ``window_days`` days (zero-sales days
+    included).
+
+    ``forecast_sales`` is the trailing mean, the expected sales of a day, so
+    30 days of forecasts add up to the expected month.  Days are lumpy (a few
+    large orders make a day), so ``typical_sales`` gives the median day and
+    ``lower``/``upper`` the 10th and 90th percentiles.  Weekday means were
+    tried and backtested worse: the history shows no weekly pattern."""
     hist = daily_sales_history(lines)
     last = hist.groupBy("area").agg(F.max("order_day").alias("last"))
     recent = hist.join(last, "area").filter(F.col("order_day") > F.date_sub("last", window_days))
     level = recent.groupBy("area", "last").agg(
+        F.avg("sales").alias("mean"),
         F.percentile_approx("sales", [0.1, 0.5, 0.9], 10000).alias("q"))
-    future = level.select("area", "q", F.explode(F.sequence(
+    future = level.select("area", "mean", "q", F.explode(F.sequence(
         F.date_add("last", 1), F.date_add("last", horizon))).alias("forecast_day"))
-    return future.select("area", "forecast_day", F.col("q")[1].alias("forecast_sales"),
+    return future.select("area", "forecast_day", F.col("mean").alias("forecast_sales"),
+                         F.col("q")[1].alias("typical_sales"),
                          F.col("q")[0].alias("lower"), F.col("q")[2].alias("upper"))
 
 
 def forecast_backtest(lines: DataFrame, cutoff: dt.date, horizon: int = 30) -> DataFrame:
-    """Mean absolute error per area of forecasts made from lines ordered
-    before ``cutoff`` against the actual sales of the next ``horizon`` days
-    (days without sales count as zero)."""
+    """Errors per area of forecasts made from lines ordered before ``cutoff``
+    against the actual sales of the next ``horizon`` days (days without sales
+    count as zero): mean absolute error, root mean squared error, bias
+    (forecast minus actual) and the root mean squared error a zero forecast
+    would have."""
     history = lines.filter(F.col("order_day") < F.lit(cutoff))
     fc = daily_sales_forecast(history, horizon)
     actual = (lines.filter(F.col("order_day").isNotNull() & F.col("area").isNotNull())
@@ -129,7 +133,11 @@ def forecast_backtest(lines: DataFrame, cutoff: dt.date, horizon: int = 30) -> D
               .agg(F.sum("sales").cast("double").alias("sales")))
     joined = fc.join(actual, ["area", "forecast_day"], "left").withColumn(
         "sales", F.coalesce(F.col("sales"), F.lit(0.0)))
+    err = F.col("forecast_sales") - F.col("sales")
     return (joined.groupBy("area")
             .agg(F.count(F.lit(1)).alias("days"),
-                 F.avg(F.abs(F.col("forecast_sales") - F.col("sales"))).alias("mae"),
-                 F.avg("sales").alias("mean_sales")))
+                 F.avg(F.abs(err)).alias("mae"),
+                 F.sqrt(F.avg(err * err)).alias("rmse"),
+                 F.avg(err).alias("bias"),
+                 F.avg("sales").alias("mean_sales"),
+                 F.sqrt(F.avg(F.col("sales") * F.col("sales"))).alias("rmse_zero")))
