@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from kensa.functions import parse
 from kensa.operators import merge
+from kensa.operators.suite import QualityGateError
 from kensa.operators.suite import quality_gate as gate
 from kensa.operators.tables import TableStore
 from kensa.plans import feeds, loads, mart, models, reports, runs, suites
@@ -255,9 +256,15 @@ def validate_mart_days(spark: SparkSession, landing: str, as_of=DEFAULT_AS_OF,
 
 
 def quality_gate(spark: SparkSession, landing: str, stop: bool = False) -> DataFrame:
-    """One verdict per feed suite; with ``stop``, fail the run on any failed suite."""
+    """One verdict per feed suite, written as a table; with ``stop``, the job
+    then fails if any suite failed."""
     results = {name: r for name, (_, r) in feed_suite_results(spark, landing).items()}
-    return gate(spark, results, stop=stop)
+    written = _store(spark, "quality-gate").write_once("reports", "quality_gate", gate(spark, results))
+    if stop:
+        failed = sorted(r["suite"] for r in written.filter(~F.col("passed")).collect())
+        if failed:
+            raise QualityGateError(f"failed suites: {', '.join(failed)}")
+    return written
 
 
 def export_check_results(spark: SparkSession, landing: str,
@@ -265,8 +272,9 @@ def export_check_results(spark: SparkSession, landing: str,
     """Write each feed suite's results as a dated CSV report; return the rows
     read back from all reports."""
     dest = new_workspace(spark, "reports")
-    paths = [write_results(results, dest, table, run_ts)
-             for table, results in feed_suite_results(spark, landing).values()]
+    suites_ = list(feed_suite_results(spark, landing).values())
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        paths = list(pool.map(lambda tr: write_results(tr[1], dest, tr[0], run_ts), suites_))
     return read_results(spark, paths)
 
 

@@ -9,6 +9,7 @@ any point and started again skips what is committed and redoes the rest.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Sequence
 from functools import reduce
 
@@ -20,7 +21,7 @@ from kensa.operators import merge
 from kensa.operators.tables import TableStore, partition_dir
 from kensa.plans import feeds, loads, mart, suites
 from kensa.plans.feeds import FILE_MODIFIED_AT, FILE_NAME, Feed
-from kensa.sources.results import write_results
+from kensa.sources.results import read_results, write_results
 
 
 def file_list(raw: DataFrame) -> list[tuple]:
@@ -165,14 +166,15 @@ class DailyRun:
         recon = suites.reconcile_distinct_days(refreshed, lines, mart.window_start(day))
         results["validate_mart_days"] = recon.select("check_id", F.lit("reconcile").alias("metric"),
                                                      "value", "outcome")
-        parts = []
-        for name, df in results.items():
+        def report(item):
+            name, df = item
             path = write_results(df, self.reports, name.replace("validate_", ""), run_ts)
-            parts.append(self.spark.read.option("header", True)
-                         .schema("dataset string, check_id string, metric string, value bigint, "
-                                 "outcome string, run_ts timestamp")
-                         .csv(path).select(F.lit(name).alias("suite"), "check_id", "metric",
-                                           "value", "outcome"))
+            return (read_results(self.spark, [path])
+                    .select(F.lit(name).alias("suite"), "check_id", "metric", "value", "outcome"))
+
+        # the reports are independent jobs; running a few at once keeps the cores busy
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            parts = list(pool.map(report, results.items()))
         return reduce(DataFrame.unionByName, parts)
 
 

@@ -70,3 +70,13 @@ def test_daily_run_reports_every_suite(spark, sf0001):
     keys = {r["check_id"]: r["value"] for r in results.filter(F.col("suite") == "validate_warehouse_keys").collect()}
     assert set(keys.values()) == {0}
     assert results.filter(F.col("check_id") == "reconcile:order_days").first()["value"] == 0
+
+
+def test_quality_gate_writes_then_stops(spark, sf0001):
+    import pytest
+    from kensa.operators.suite import QualityGateError
+    verdict = jobs.quality_gate(spark, sf0001)
+    assert verdict.count() == 10
+    if verdict.filter(~F.col("passed")).count():
+        with pytest.raises(QualityGateError):
+            jobs.quality_gate(spark, sf0001, stop=True)
