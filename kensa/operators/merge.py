@@ -87,14 +87,6 @@ def file_versions(batch: DataFrame, key: Sequence[str], order: Column,
             .select(*key, ORDER, F.col("_lo").alias(VERSION)))
 
 
-def rows_of(batch: DataFrame, groups: DataFrame, key: Sequence[str],
-            order: Column) -> DataFrame:
-    """Rows of ``batch`` whose key and file appear in ``groups``
-    (key columns plus ``_order``); used to list quarantined rows whole."""
-    tagged = batch.withColumn(ORDER, order)
-    return tagged.join(groups, [*key, ORDER], "left_semi").drop(ORDER)
-
-
 class DuplicateKeyError(ValueError):
     """A merge source holds a key more than once."""
 

@@ -45,7 +45,7 @@ def monthly_budget(budgets: DataFrame) -> DataFrame:
             .agg(F.sum("budget").cast("decimal(38,0)").alias("budget")))
 
 
-def _orders_per_group(lines: DataFrame, keys: list[str], returned_marks) -> DataFrame:
+def _orders_per_group(lines: DataFrame, keys: list[str]) -> DataFrame:
     """Lines reduced to one row per group and order: the order's sums.
 
     Two distinct counts (orders, returned orders) would otherwise expand
@@ -69,7 +69,7 @@ def daily_area_sales(lines: DataFrame, budgets: DataFrame, returns: DataFrame,
     since = window_start(as_of, days)
     recent = lines.filter(F.col("order_day") >= F.lit(since)).select(
         "order_day", "area", "order_id", "sales", "profit", "quantity")
-    per_order = _orders_per_group(recent, ["order_day", "area"], None)
+    per_order = _orders_per_group(recent, ["order_day", "area"])
     marked = (returns.filter(F.col("return_flag") == RETURNED_MARK)
               .select("order_id", F.lit(1).alias("_returned")))
     return mart_from_orders(per_order.join(marked, "order_id", "left"), budgets)
@@ -112,7 +112,7 @@ def monthly_area_achievement(lines: DataFrame, budgets: DataFrame) -> DataFrame:
     budget over categories and profit against it, graded."""
     dated = lines.filter(F.col("order_day").isNotNull()).withColumn(
         "year_month", X.month_label("order_day"))
-    per_order = _orders_per_group(dated, ["year_month", "area"], None)
+    per_order = _orders_per_group(dated, ["year_month", "area"])
     monthly = (per_order.groupBy("year_month", "area")
                .agg(F.sum("sales").cast("decimal(38,0)").alias("total_sales"),
                     F.sum("profit").cast("decimal(38,0)").alias("total_profit"),

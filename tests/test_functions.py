@@ -71,3 +71,11 @@ def test_no_python_in_plans(spark):
                                       X.percent_label(F.lit(1), F.lit(3)))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "EvalPython" not in plan
+
+
+def test_concat_shift_and_date_parts(spark):
+    df = spark.createDataFrame([("a", "b", dt.date(2024, 3, 5)), ("a", None, dt.date(2024, 12, 31))],
+                               "x string, y string, d date")
+    got = df.select(X.concat_columns("x", "y"), X.shift_days("d", 1), *X.date_parts("d")).collect()
+    assert [tuple(r) for r in got] == [("ab", dt.date(2024, 3, 6), "2024", "03", "05"),
+                                       (None, dt.date(2025, 1, 1), "2024", "12", "31")]
