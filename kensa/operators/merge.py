@@ -73,16 +73,12 @@ def resolve_per_file(per_file: DataFrame, key: Sequence[str]) -> tuple[DataFrame
     return resolved, conflicts
 
 
-def _per_file(batch: DataFrame, key: list[str], order: Column, version: Column) -> DataFrame:
-    return per_file_versions(batch, key, order, version)
-
-
 def file_versions(batch: DataFrame, key: Sequence[str], order: Column,
                   version: Column) -> DataFrame:
     """Every usable (non-conflicting) version of every key and file: key
     columns, ``_order`` and ``_version``; the history that ``resolve_versions``
     reduces to its last entry."""
-    per_file = _per_file(batch, list(key), order, version)
+    per_file = per_file_versions(batch, list(key), order, version)
     return (per_file.filter(F.col("_lo").eqNullSafe(F.col("_hi")))
             .select(*key, ORDER, F.col("_lo").alias(VERSION)))
 
