@@ -62,6 +62,7 @@ _CURRENT_TABLES = {
     "resume_transaction_load": "lines",
     "stream_transaction_load": "lines",
     "load_returns": "returns",
+    "stream_return_load": "returns",
     "load_budgets": "budgets",
     "load_precipitation": "precipitation",
     "load_temperature": "temperature",
