@@ -622,3 +622,8 @@ def forecast_backtest(spark: SparkSession, landing: str, cutoff=dt.date(2024, 12
     """Mean absolute error per area of the forecast made from lines ordered
     before ``cutoff`` against the actual daily sales of the next days."""
     return models.forecast_backtest(Landing(spark, landing).lines(), mart.as_date(cutoff), horizon)
+
+
+def file_load_summary(spark: SparkSession, landing: str) -> DataFrame:
+    """Per transaction file: rows, bad keys, conflicting, current and superseded keys."""
+    return reports.file_load_summary(Landing(spark, landing).raw(feeds.TRANSACTIONS), feeds.TRANSACTIONS)

@@ -350,3 +350,33 @@ def distribution_distance(values: Column, df: DataFrame, edges: Sequence[float],
     return dist.select(F.lit(check_id).alias("check_id"), value.cast("double").alias("value"),
                        F.when(F.coalesce(value <= max_distance, F.lit(False)), "pass")
                        .otherwise("fail").alias("outcome"))
+
+
+def file_load_summary(raw: DataFrame, feed) -> DataFrame:
+    """Per landed file of a file feed, what the ordered load makes of it:
+    rows, rows with a bad key, keys it holds, keys it holds conflicting rows
+    for (not applied), keys whose current version comes from it, and keys it
+    applied that a later file superseded.
+
+    All counts come from the per-key-and-file versions the load computes,
+    so a file whose rows never reach the warehouse stands out."""
+    from kensa.operators import merge
+    from kensa.plans import loads
+    per_file = loads.per_file_versions(raw, feed)
+    resolved, _ = merge.resolve_per_file(per_file, feed.key)
+    winners = resolved.select(*feed.key, F.col(merge.ORDER).alias("_win"), F.lit(True).alias("_current"))
+    keyed = (per_file.join(winners, [*feed.key], "left")
+             .select(F.col(merge.ORDER).getField("file_name").alias(FILE_NAME),
+                     F.col("_lo").eqNullSafe(F.col("_hi")).alias("_agree"),
+                     (F.col("_current") & (F.col(merge.ORDER) == F.col("_win"))).alias("_is_current")))
+    per_key = keyed.groupBy(FILE_NAME).agg(
+        F.count(F.lit(1)).alias("keys"),
+        F.count(F.when(~F.col("_agree"), 1)).alias("conflicting_keys"),
+        F.count(F.when(F.col("_is_current"), 1)).alias("current_keys"))
+    valid = loads.key_is_valid(feed)
+    per_row = raw.groupBy(FILE_NAME).agg(F.count(F.lit(1)).alias("rows"),
+                                          F.count(F.when(~valid, 1)).alias("bad_key_rows"))
+    out = per_row.join(per_key, FILE_NAME, "left").fillna(0, ["keys", "conflicting_keys", "current_keys"])
+    return out.select(FILE_NAME, parse.file_date(FILE_NAME).alias("file_date"), "rows", "bad_key_rows",
+                      "keys", "conflicting_keys", "current_keys",
+                      (F.col("keys") - F.col("conflicting_keys") - F.col("current_keys")).alias("superseded_keys"))

@@ -80,3 +80,13 @@ def test_quality_gate_writes_then_stops(spark, sf0001):
     if verdict.filter(~F.col("passed")).count():
         with pytest.raises(QualityGateError):
             jobs.quality_gate(spark, sf0001, stop=True)
+
+
+def test_file_load_summary_adds_up(spark, sf001):
+    summary = jobs.file_load_summary(spark, sf001)
+    totals = summary.agg(*[F.sum(c).alias(c) for c in ("rows", "bad_key_rows", "current_keys")]).first()
+    raw = spark.read.parquet(f"{sf001}/transaction_data.parquet")
+    assert totals["rows"] == raw.count()
+    assert totals["current_keys"] == jobs.load_transactions(spark, sf001).count()
+    assert summary.filter(F.col("superseded_keys") < 0).count() == 0
+    assert summary.count() == raw.select("file_name").distinct().count()
