@@ -31,7 +31,9 @@ def _shingles(rows: DataFrame, size: int) -> DataFrame:
     names = [f"w{i}" for i in range(size)]
     zipped = rows.withColumn("words", F.arrays_zip(*[s.alias(n) for s, n in zip(shifted, names)]))
     others = [c for c in rows.columns if c != "words"]
-    return zipped.select(*others, F.inline("words").alias(*names)).select(*others, F.xxhash64(*names).alias("shingle"))
+    # The outer form, as the plain one would test the whole expression before it as well.
+    return (zipped.select(*others, F.inline_outer("words").alias(*names)).filter("w0 is not null")
+            .select(*others, F.xxhash64(*names).alias("shingle")))
 
 
 def _sent(rows: DataFrame) -> DataFrame:
