@@ -104,7 +104,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, held_out: Column) -> DataF
     rows = (sample.select(F.xxhash64("doc_id").alias("place"), F.col("quality").cast("int"), "text")
             .mapInArrow(measure, "place long, quality int, x array<double>").toArrow().sort_by("place"))
     good = rows["quality"].to_numpy() == 1
-    x = np.array(rows["x"].to_pylist(), float).reshape(len(rows), -1)
+    x = np.array(rows["x"].to_pylist(), float)
     if len(x):
         centre, spread = x.mean(axis=0), np.maximum(x.std(axis=0), 1e-6)
         weights = fit_bradley_terry((x - centre) / spread, good) / spread

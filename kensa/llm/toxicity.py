@@ -76,7 +76,8 @@ def fit_sparse_logistic(x: np.ndarray, y: np.ndarray, used: np.ndarray, penalty:
                         steps: int = 250) -> np.ndarray:
     """Weights of a logistic model with an L1 penalty, learned from the rows ``used`` by
     accelerated proximal gradient steps.  The last column of x is the intercept's.  Both
-    classes weigh the same in total."""
+    classes weigh the same in total.  No other weight is negative: a text without known
+    words is not suspect, and harmless words around a toxic one do not hide it."""
     w = ahead = np.zeros(x.shape[1], np.float32)
     positive = y[used].mean() if used.any() else 0.0
     if positive in (0.0, 1.0):
@@ -92,7 +93,7 @@ def fit_sparse_logistic(x: np.ndarray, y: np.ndarray, used: np.ndarray, penalty:
     momentum = 1.0
     for _ in range(steps):
         new = ahead - rate * (x.T @ (weight * (sigmoid(x @ ahead) - y)))
-        new[:-1] = np.sign(new[:-1]) * np.maximum(np.abs(new[:-1]) - rate * penalty, 0)
+        new[:-1] = np.maximum(new[:-1] - rate * penalty, 0)
         following = (1 + np.sqrt(1 + 4 * momentum**2)) / 2
         ahead = (new + (momentum - 1) / following * (new - w)).astype(np.float32)
         w, momentum = new.astype(np.float32), following
