@@ -491,13 +491,15 @@ def append_transaction_files(spark: SparkSession, landing: str) -> DataFrame:
 
 def delete_old_transactions(spark: SparkSession, landing: str, cutoff=dt.date(2023, 1, 1)) -> DataFrame:
     """Delete warehouse lines ordered before ``cutoff`` (NULL days stay) and
-    rewrite the month-partitioned table without emptied months."""
+    rewrite the month-partitioned table without emptied months.  Without a
+    cutoff all lines are deleted."""
     store = _store(spark, "delete")
     lines = Landing(spark, landing).lines()
     table = lines.withColumn("order_month", F.date_format("order_day", "yyyy-MM"))
     store.write(loads.WAREHOUSE, "transaction_data", table, partition_by=("order_month",))
     current = store.read(loads.WAREHOUSE, "transaction_data")
-    kept = merge.delete_where(current, F.col("order_day") < F.lit(mart.as_date(cutoff)))
+    old = F.lit(True) if cutoff is None else F.col("order_day") < F.lit(mart.as_date(cutoff))
+    kept = merge.delete_where(current, old)
     store.write(loads.WAREHOUSE, "transaction_data", kept, partition_by=("order_month",))
     return store.read(loads.WAREHOUSE, "transaction_data").select(*feeds.TRANSACTIONS.names)
 

@@ -97,22 +97,23 @@ def daily_sales_history(lines: DataFrame) -> DataFrame:
             .withColumn("sales", F.coalesce(F.col("sales"), F.lit(0)).cast("double")))
 
 
-def daily_sales_forecast(lines: DataFrame, horizon: int = 30, window_days: int = 84) -> DataFrame:
+def daily_sales_forecast(lines: DataFrame, horizon: int = 30, half_life: int = 42) -> DataFrame:
     """Forecast each area's daily sales for the ``horizon`` days after its
-    last order day from the last ``window_days`` days (zero-sales days
-    included).
+    last order day from its whole history (zero-sales days included), in
+    which a day's weight halves every ``half_life`` days.
 
-    ``forecast_sales`` is the trailing mean, the expected sales of a day, so
+    ``forecast_sales`` is the weighted mean, the expected sales of a day, so
     30 days of forecasts add up to the expected month.  Days are lumpy (a few
     large orders make a day), so ``typical_sales`` gives the median day and
     ``lower``/``upper`` the 10th and 90th percentiles.  Weekday means were
     tried and backtested worse: the history shows no weekly pattern."""
     hist = daily_sales_history(lines)
     last = hist.groupBy("area").agg(F.max("order_day").alias("last"))
-    recent = hist.join(last, "area").filter(F.col("order_day") > F.date_sub("last", window_days))
-    level = recent.groupBy("area", "last").agg(
-        F.avg("sales").alias("mean"),
-        F.percentile_approx("sales", [0.1, 0.5, 0.9], 10000).alias("q"))
+    age = F.date_diff("last", "order_day")
+    weight = F.greatest(F.round(1e6 * F.pow(F.lit(0.5), age / half_life)), F.lit(1)).cast("long")
+    level = (hist.join(last, "area").withColumn("weight", weight).groupBy("area", "last").agg(
+        (F.sum(F.col("sales") * F.col("weight")) / F.sum("weight")).alias("mean"),
+        F.percentile("sales", [0.1, 0.5, 0.9], F.col("weight")).alias("q")))
     future = level.select("area", "mean", "q", F.explode(F.sequence(
         F.date_add("last", 1), F.date_add("last", horizon))).alias("forecast_day"))
     return future.select("area", "forecast_day", F.col("mean").alias("forecast_sales"),
