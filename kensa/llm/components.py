@@ -45,7 +45,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def linked_by_buckets(members: DataFrame, verify: Callable[[DataFrame], DataFrame],
                       close: Callable[[str, str], Column]) -> DataFrame:
-    """Links (a, b) that connect all ids that are similar and share a bucket.
+    """Few links (a, b) that connect all ids connected by similar pairs that share a bucket.
 
     ``members`` has id (long, distinct), buckets (array of long) and sketch.  Comparing
     all pairs of a bucket would grow with its square, so every member is compared with
@@ -67,7 +67,7 @@ def linked_by_buckets(members: DataFrame, verify: Callable[[DataFrame], DataFram
             .select("id", F.explode(F.array("hub", "other")).alias("to")))
     links = stored(verify(_pairs(star, "id", "to")), "star-links")
 
-    groups = connected_components(links)
+    groups = stored(connected_components(links), "groups")
     placed = (shared.select("bucket", "id", F.col("order").isin(F.col("low"), F.col("high")).alias("is_hub"))
               .join(groups, "id", "left")
               .select("bucket", "id", "is_hub", F.coalesce("component_id", "id").alias("part")))
@@ -78,7 +78,8 @@ def linked_by_buckets(members: DataFrame, verify: Callable[[DataFrame], DataFram
     left = apart.select("bucket", *[F.col(c).alias(f"a_{c}") for c in ("id", "part", "sketch")])
     right = apart.select("bucket", *[F.col(c).alias(f"b_{c}") for c in ("id", "part", "sketch")])
     rest = left.join(right, "bucket").filter("a_part < b_part").filter(close("a_sketch", "b_sketch"))
-    return links.unionByName(verify(_pairs(rest, "a_id", "b_id")))
+    return groups.select(F.col("id").alias("a"), F.col("component_id").alias("b")).unionByName(
+        verify(_pairs(rest, "a_id", "b_id")))
 
 
 def _pairs(rows: DataFrame, a: str, b: str) -> DataFrame:
