@@ -43,43 +43,47 @@ def connected_components(links: DataFrame) -> DataFrame:
     return labels.join(labels.groupBy("label").agg(F.min("id").alias("component_id")), "label").drop("label")
 
 
-def linked_by_buckets(members: DataFrame, verify: Callable[[DataFrame], DataFrame],
+def groups_by_buckets(members: DataFrame, verify: Callable[[DataFrame], DataFrame],
                       close: Callable[[str, str], Column]) -> DataFrame:
-    """Few links (a, b) that connect all ids connected by similar pairs that share a bucket.
+    """(id, component_id) of all ids connected by similar pairs that share a bucket.
 
     ``members`` has id (long, distinct), buckets (array of long) and sketch.  Comparing
     all pairs of a bucket would grow with its square, so every member is compared with
     two hubs of its bucket only.  ``verify`` keeps the pairs (a, b) that are similar.
     Most buckets are then one connected group and done.  Where groups remain apart, the
-    pairs between them are compared too, if their sketches are ``close``, which must
-    hold for all similar pairs; so the stars lose no connection."""
+    members outside the hub's group are compared with those of other groups too, if their
+    sketches are ``close``, which must hold for all similar pairs; so the stars lose no
+    connection.  What these pairs add connects whole groups, so few links are left then."""
     keyed = members.select("id", F.explode("buckets").alias("bucket"))
-    hubs = (keyed.groupBy("bucket").agg(F.min(_shuffled(F.col("id"))).alias("low"),
-                                        F.max(_shuffled(F.col("id"))).alias("high"))
-            .filter("low != high"))
-    shared = stored(keyed.join(hubs, "bucket").withColumn("order", _shuffled(F.col("id"))), "buckets")
-    centres = (shared.select("bucket", "id", F.when(F.col("order") == F.col("low"), "low")
-                             .when(F.col("order") == F.col("high"), "high").alias("role"))
-               .filter("role is not null"))
-    ends = (centres.groupBy("bucket").agg(F.min(F.when(F.col("role") == "low", F.col("id"))).alias("hub"),
-                                          F.min(F.when(F.col("role") == "high", F.col("id"))).alias("other")))
-    star = (shared.select("bucket", "id").join(ends, "bucket")
-            .select("id", F.explode(F.array("hub", "other")).alias("to")))
-    links = stored(verify(_pairs(star, "id", "to")), "star-links")
-
+    order = _shuffled(F.col("id"))
+    hubs = keyed.groupBy("bucket").agg(F.min_by("id", order).alias("hub"), F.max_by("id", order).alias("other"))
+    shared = stored(keyed.join(hubs.filter("hub != other"), "bucket"), "buckets")
+    links = stored(verify(_pairs(shared.select("id", F.explode(F.array("hub", "other")).alias("to")), "id", "to")), "star-links")
     groups = stored(connected_components(links), "groups")
-    placed = (shared.select("bucket", "id", F.col("order").isin(F.col("low"), F.col("high")).alias("is_hub"))
-              .join(groups, "id", "left")
-              .select("bucket", "id", "is_hub", F.coalesce("component_id", "id").alias("part")))
-    split = (placed.groupBy("bucket").agg(F.min("part").alias("p"), F.max("part").alias("q"))
-             .filter("p != q").select("bucket"))
-    apart = stored(placed.filter("not is_hub").join(split, "bucket")
+
+    placed = shared.join(groups, "id", "left").withColumn("part", F.coalesce("component_id", "id"))
+    split = (placed.groupBy("bucket").agg(F.min("part").alias("p"), F.max("part").alias("q"),
+                                          F.max(F.when(F.col("id") == F.col("hub"), F.col("part"))).alias("hub_part"))
+             .filter("p != q").select("bucket", "hub_part"))
+    apart = stored(placed.filter("id != hub and id != other").select("bucket", "id", "part").join(split, "bucket")
                    .join(members.select("id", "sketch"), "id"), "apart")
-    left = apart.select("bucket", *[F.col(c).alias(f"a_{c}") for c in ("id", "part", "sketch")])
+    left = apart.filter("part != hub_part").select("bucket", *[F.col(c).alias(f"a_{c}") for c in ("id", "part", "sketch")])
     right = apart.select("bucket", *[F.col(c).alias(f"b_{c}") for c in ("id", "part", "sketch")])
-    rest = left.join(right, "bucket").filter("a_part < b_part").filter(close("a_sketch", "b_sketch"))
-    return groups.select(F.col("id").alias("a"), F.col("component_id").alias("b")).unionByName(
-        verify(_pairs(rest, "a_id", "b_id")))
+    rest = left.join(right, "bucket").filter("a_part != b_part").filter(close("a_sketch", "b_sketch"))
+    found = verify(_pairs(rest, "a_id", "b_id"))
+    return merged(groups, found)
+
+
+def merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """The groups (id, component_id) after further links (a, b), whose ids may be new."""
+    at = {end: groups.select(F.col("id").alias(end), F.col("component_id").alias(f"{end}_part")) for end in ("a", "b")}
+    between = (links.join(at["a"], "a", "left").join(at["b"], "b", "left")
+               .select(F.coalesce("a_part", "a").alias("a"), F.coalesce("b_part", "b").alias("b")))
+    joined = stored(connected_components(stored(between, "group-links")), "joined-groups")
+    everyone = groups.unionByName(joined.select("id", F.col("id").alias("component_id"))).distinct()
+    return (everyone.join(joined.select(F.col("id").alias("component_id"), F.col("component_id").alias("least")),
+                          "component_id", "left")
+            .select("id", F.coalesce("least", "component_id").alias("component_id")))
 
 
 def _pairs(rows: DataFrame, a: str, b: str) -> DataFrame:

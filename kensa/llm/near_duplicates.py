@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kensa.llm.components import connected_components, linked_by_buckets
+from kensa.llm.components import groups_by_buckets, merged
 from kensa.llm.shared import among, not_among, read_table, stored
 from kensa.llm.words import mix, shingle_sets, word_runs
 
@@ -123,7 +123,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).filter("id is not null")
     signed = stored(texts.mapInArrow(_sign(shingle_words), "id long, n_shingles long, fingerprint long, "
                                      "buckets array<long>, sketch array<long>"), "signatures")
-    ids = signed.groupBy("id").agg(F.max("n_shingles").alias("n_shingles"))
+    ids = signed.groupBy("id").agg(F.max("n_shingles").alias("n_shingles"), F.count("*").alias("rows"))
 
     worded = signed.filter("n_shingles > 0").withColumn("row", F.xxhash64("id", "fingerprint"))
     same = worded.groupBy("fingerprint", "n_shingles").agg(F.min("id").alias("first"), F.max("id").alias("last"))
@@ -144,10 +144,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
         apart = sum(F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(SKETCH_BITS // 64))
         return apart <= SKETCH_BITS - LEAST_SHARED
 
-    links = linked_by_buckets(members.select("id", "buckets", "sketch"), verify, close)
-    groups = connected_components(links.unionByName(copies.select(F.col("id").alias("a"), F.col("first").alias("b"))))
-    return (ids.join(groups, "id", "left")
-            .select(F.col("id").alias("doc_id"), "n_shingles", F.coalesce("component_id", "id").alias("component_id"))
+    groups = groups_by_buckets(members.select("id", "buckets", "sketch"), verify, close)
+    # A copy whose id stands in one row only follows its first; the others may connect groups.
+    copies = copies.join(ids.select("id", "rows"), "id")
+    groups = stored(merged(groups, copies.filter("rows > 1").select(F.col("id").alias("a"), F.col("first").alias("b"))), "groups")
+    firsts = copies.filter("rows = 1").select("id", "first")
+    return (ids.join(firsts, "id", "left").withColumn("like", F.coalesce("first", "id"))
+            .join(groups.withColumnRenamed("id", "like"), "like", "left")
+            .select(F.col("id").alias("doc_id"), "n_shingles", F.coalesce("component_id", "like").alias("component_id"))
             .withColumn("kept", F.col("doc_id") == F.col("component_id")))
 
 
