@@ -53,7 +53,7 @@ def groups_by_buckets(members: DataFrame, verify: Callable[[DataFrame], DataFram
     Most buckets are then one connected group and done.  Where groups remain apart, the
     members outside the hub's group are compared with those of other groups too, if their
     sketches are ``close``, which must hold for all similar pairs; so the stars lose no
-    connection.  What these pairs add connects whole groups, so few links are left then."""
+    connection.  A pair that shares many buckets is made in the first of them only.  What these pairs add connects whole groups, so few links are left then."""
     keyed = members.select("id", F.explode("buckets").alias("bucket"))
     order = _shuffled(F.col("id"))
     hubs = keyed.groupBy("bucket").agg(F.min_by("id", order).alias("hub"), F.max_by("id", order).alias("other"))
@@ -66,10 +66,13 @@ def groups_by_buckets(members: DataFrame, verify: Callable[[DataFrame], DataFram
                                           F.max(F.when(F.col("id") == F.col("hub"), F.col("part"))).alias("hub_part"))
              .filter("p != q").select("bucket", "hub_part"))
     apart = stored(placed.filter("id != hub and id != other").select("bucket", "id", "part").join(split, "bucket")
-                   .join(members.select("id", "sketch"), "id"), "apart")
-    left = apart.filter("part != hub_part").select("bucket", *[F.col(c).alias(f"a_{c}") for c in ("id", "part", "sketch")])
-    right = apart.select("bucket", *[F.col(c).alias(f"b_{c}") for c in ("id", "part", "sketch")])
-    rest = left.join(right, "bucket").filter("a_part != b_part").filter(close("a_sketch", "b_sketch"))
+                   .join(members, "id"), "apart")
+    columns = ("id", "part", "sketch", "buckets")
+    left = apart.filter("part != hub_part").select("bucket", "hub_part", *[F.col(c).alias(f"a_{c}") for c in columns])
+    right = apart.select("bucket", *[F.col(c).alias(f"b_{c}") for c in columns])
+    rest = (left.join(right, "bucket").filter("a_part != b_part and (a_id < b_id or b_part = hub_part)")
+            .filter(close("a_sketch", "b_sketch"))
+            .filter("bucket = array_min(array_intersect(a_buckets, b_buckets))"))
     found = verify(_pairs(rest, "a_id", "b_id"))
     return merged(groups, found)
 

@@ -25,8 +25,8 @@ from kensa.llm.words import mix, shingle_sets, word_runs
 
 BANDS, ROWS = 60, 7
 BINS = BANDS * ROWS
-#: Of 128 sketch bits, a pair at similarity 0.8 shares 115 on average; under 90 is a 7-sigma event.
-SKETCH_BITS, LEAST_SHARED = 128, 90
+#: Of 384 sketch bits, a pair at similarity 0.8 shares 346 on average; under 296 is an 8-sigma event.
+SKETCH_BITS, LEAST_SHARED = 384, 296
 
 _rng = np.random.default_rng(11)
 _TRIES = _rng.integers(0, BINS, (12, BINS))
@@ -71,7 +71,7 @@ def _sign(shingle_words: int):
             for run in word_runs(batch["text"]):
                 sets = list(shingle_sets(run, shingle_words))
                 some = [i for i, s in enumerate(sets) if len(s)]
-                buckets, sketch = np.zeros((len(sets), BANDS), np.uint64), np.zeros((len(sets), 2), np.uint64)
+                buckets, sketch = np.zeros((len(sets), BANDS), np.uint64), np.zeros((len(sets), SKETCH_BITS // 64), np.uint64)
                 if some:
                     values = signatures([sets[i] for i in some])
                     keys = np.zeros((len(some), BANDS), np.uint64)
