@@ -105,6 +105,18 @@ def test_repeated_lines_go_and_the_first_stays(spark, docs, nothing):
     assert without_repeated_lines(nothing).count() == 0
 
 
+def test_lines_just_similar_enough_are_found(spark):
+    rows = []
+    for i in range(40):
+        line = words(40, 100 + i)
+        like, unlike = line.copy(), line.copy()
+        like[::5] = [f"new{i}x{j}" for j in range(8)]
+        unlike[:36:4] = [f"far{i}x{j}" for j in range(9)]
+        rows += [(3 * i, " ".join(line)), (3 * i + 1, " ".join(like)), (3 * i + 2, " ".join(unlike))]
+    found = {r.doc_id for r in repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {3 * i + 1 for i in range(40)}
+
+
 def test_contained_items_are_found_whatever_the_document_length(spark, docs, nothing):
     item, long = words(30, 6), words(5000, 7)
     partly = [*item[:28], "x", "y"]
