@@ -98,7 +98,7 @@ def test_repeated_lines_go_and_the_first_stays(spark, docs, nothing):
             (3, f"{line}\n{line}"), (None, line), (4, None), (5, "")]
     texts = spark.createDataFrame(rows, "doc_id long, text string")
     kept = {r.doc_id: r.text for r in without_repeated_lines(texts).collect()}
-    assert kept == {1: rows[0][1], 2: "own words of the second document here\nshort line", 3: "", None: line, 4: None, 5: ""}
+    assert kept == {1: rows[0][1], 2: "own words of the second document here", 3: "", None: line, 4: None, 5: ""}
     pair = spark.createDataFrame([(1, line), (2, line + " more"), (3, near)], "doc_id long, text string")
     assert (2, 0) in {(r.doc_id, r.line) for r in repeated_lines(pair).collect()}
     assert without_repeated_lines(docs).count() == docs.count()
@@ -117,6 +117,15 @@ def test_lines_just_similar_enough_are_found(spark):
     assert found == {3 * i + 1 for i in range(40)}
 
 
+def test_lines_repeat_whatever_their_length_and_script(spark):
+    rng = random.Random(14)
+    passage = "".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(40))  # random characters, no real text
+    near = f"{passage[:20]}一{passage[21:]}"
+    rows = [(1, f"Menu\n---\n\n{passage}\n***"), (2, f"menu\n\n---\n{near}\nMenus"), (3, f"{passage[::-1]}\n \n***")]
+    found = {(r.doc_id, r.line) for r in repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {(2, 0), (2, 2), (2, 3), (3, 2)}
+
+
 def test_contained_items_are_found_whatever_the_document_length(spark, docs, nothing):
     item, long = words(30, 6), words(5000, 7)
     partly = [*item[:28], "x", "y"]
