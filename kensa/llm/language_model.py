@@ -1,14 +1,15 @@
 """Log-probabilities of texts under a backoff automaton learned from the corpus.
 
-Each frequent word is a state, reached by reading the word; so is the start of a text.
-An arc leads from a state over a word that often follows it and carries the discounted
-log-probability of the pair.  Any other word takes the state's failure arc: its backoff
-weight, then the smoothed probability of the word alone.  A text's score is the sum
-along the one path that reads it from left to right.
-
-The automaton has at most ``STATES`` states and ``ARCS`` arcs, and at most ``FREQUENT``
-single words are sent to the tasks.  All counts are exact and over the whole training
-part: the words beyond that table are scored by a join with their counts.
+Each word of the training part is a state, reached by reading the word; so is the start
+of a text.  An arc leads from a state over every word that ever follows it and carries
+the discounted log-probability of the pair.  Any other word takes the state's failure
+arc: its backoff weight, then the smoothed probability of the word alone.  A text's score
+is the sum along the one path that reads it from left to right.
+
+That sum is taken in three parts: each word alone, each state's backoff weight, and per
+known pair its gain over these two.  The most frequent words and pairs, at most
+``FREQUENT`` and ``ARCS``, are sent to the tasks; all others are scored by joins with the
+full tables.  So these two numbers change the work, not the scores.
 """
 
 from __future__ import annotations
@@ -21,13 +22,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kensa.llm.shared import read_table, stored
-from kensa.llm.words import word_runs
+from kensa.llm.words import mix, word_runs
 
-FREQUENT, STATES, ARCS = 1 << 19, 1 << 13, 1 << 18
+FREQUENT, ARCS = 1 << 19, 1 << 20
 #: Added to every count, one unseen word included; and taken off each pair's count.
 ADDED, DISCOUNT = 0.1, 0.5
-#: The token that ends every text; no word hash is likely to equal it.
-END = np.uint64(0x5EED0FE4D)
+#: The tokens before and at the end of every text; no word hash is likely to equal them.
+START, END = np.uint64(0x57A27ED00D), np.uint64(0x5EED0FE4D)
 
 
 def _tokens(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -47,9 +48,29 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _counted(np.concatenate([np.zeros(0, np.uint64), *[tokens for _, tokens, _ in _tokens(batch)]]))
 
 
-def _most_frequent(counts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """The keys from some count upwards, at most ``most`` of them, sorted, and their
-    counts.  Only a histogram of the counts' magnitudes is read to find that count."""
+def _before(tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The token before each, START for the first of a text."""
+    before = np.roll(tokens, 1)
+    before[bounds[:-1]] = START
+    return before
+
+
+def _pair_keys(before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    return mix(before * np.uint64(0x9E3779B97F4A7C15) + tokens)
+
+
+def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for _, tokens, bounds in _tokens(batch):
+            before = _before(tokens, bounds)
+            _, at, counts = np.unique(_pair_keys(before, tokens), return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(before[at].view(np.int64)), pa.array(tokens[at].view(np.int64)),
+                                              pa.array(counts)], ["before", "word", "n"])
+
+
+def _most_frequent(counts: DataFrame, most: int) -> pa.Table:
+    """The rows from some count ``n`` upwards, at most ``most`` of them.  Only a histogram
+    of the counts' magnitudes is read to find that count."""
     steps = (counts.groupBy(F.floor(F.log2("n") * 16).alias("step")).count().orderBy(F.desc("step")).collect())
     total, least = 0, None
     for step, n in steps:
@@ -57,12 +78,11 @@ def _most_frequent(counts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray
         if total > most:
             break
         least = step
-    if least is None:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    top = counts.filter(F.floor(F.log2("n") * 16) >= least).toArrow()
-    keys, n = top["key"].to_numpy().view(np.uint64), top["n"].to_numpy()
-    order = np.argsort(keys)
-    return keys[order], n[order]
+    return counts.filter(F.floor(F.log2("n") * 16) >= least if least is not None else F.lit(False)).toArrow()
+
+
+def _hashes(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
+    return column.to_numpy().view(np.uint64)
 
 
 def _find(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -74,51 +94,38 @@ def _find(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
 
 
 class Automaton:
-    """The states, arcs and word table, as sorted arrays."""
-
-    def __init__(self, words: np.ndarray, counts: np.ndarray, tokens: int, distinct: int):
-        self.words, self.counts = words, counts
-        self.total = tokens + ADDED * (distinct + 1)
-        self.log_single = np.log10((counts + ADDED) / self.total)
-        top = np.sort(np.argsort(-counts, kind="stable")[:STATES])
-        self.state_of = np.full(len(words) + 1, -1)  # the last is for words outside the table
-        self.state_of[top] = np.arange(len(top))
-        self.start = len(top)
-        self.context = np.append(counts[top], 0)
-        self.top = top
-        self.arcs, self.log_arc = np.zeros(0, np.int64), np.zeros(0)
-        self.log_backoff = np.zeros(len(top) + 2)  # of no state: 0
-
-    def steps(self, tokens: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Per token its place in the word table, and the arc it would take: from the
-        state that the token before it leads to.  -1 where there is none."""
-        word = _find(self.words, tokens)
-        reached = self.state_of[word]
-        before = np.insert(reached[:-1], 0, -1) if len(tokens) else reached
-        before[bounds[:-1]] = self.start
-        arc = np.where((before >= 0) & (reached >= 0), before * (STATES + 2) + reached, -1)
-        return word, before, arc
-
-    def learn(self, arcs: np.ndarray, counts: np.ndarray, texts: int) -> None:
-        """Set the arcs' and failure arcs' weights, so that each state's sum to one."""
-        self.context[-1] = texts
-        state, to = np.divmod(arcs, STATES + 2)
-        chance = (counts - DISCOUNT) / np.maximum(self.context[state], 1)
-        single = 10 ** self.log_single[self.top[to]]
-        n = len(self.context)
-        left = 1 - np.bincount(state, chance, n)
-        rest = 1 - np.bincount(state, single, n)
-        self.arcs, self.log_arc = arcs, np.log10(chance)
-        self.log_backoff[:n] = np.log10(np.maximum(left, 1e-12) / np.maximum(rest, 1e-12))
-
-    def score(self, tokens: np.ndarray, bounds: np.ndarray):
-        """Per token its log-probability alone and on the path, without the part of the
-        words outside the table; and which these are."""
-        word, before, arc = self.steps(tokens, bounds)
-        single = np.where(word >= 0, np.append(self.log_single, 0)[word], 0)
-        taken = _find(self.arcs, arc)
-        path = np.where(taken >= 0, np.append(self.log_arc, 0)[taken], self.log_backoff[before] + single)
-        return single, path, word < 0
+    """The frequent words with their states' weights, and the frequent arcs, as sorted arrays."""
+
+    def __init__(self, counts: pa.Table, total: float):
+        words, n = _hashes(counts["key"]), counts["n"].to_numpy()
+        order = np.argsort(words)
+        self.words, self.total = words[order], total
+        self.log_single = np.append(np.log10((n[order] + ADDED) / total), np.nan)  # the last is for other words
+
+    def learn_states(self, states: pa.Table) -> None:
+        """Set what a pair's or a failure arc's weight takes from the state it leaves."""
+        keys = _hashes(states["before"])
+        order = np.argsort(keys)
+        self.states = keys[order]
+        self.log_n = np.append(np.log10(states["n"].to_numpy()[order]), np.nan)
+        self.log_backoff = np.append(states["log_backoff"].to_numpy()[order], np.nan)
+
+    def learn_arcs(self, pairs: pa.Table) -> None:
+        """Set the gains of the pairs of two frequent words."""
+        before, word = _hashes(pairs["before"]), _hashes(pairs["word"])
+        state = _find(self.states, before)
+        gains = (np.log10(pairs["n"].to_numpy() - DISCOUNT) - self.log_n[state] - self.log_backoff[state]
+                 - self.log_single[_find(self.words, word)])
+        keys, known = _pair_keys(before, word), ~np.isnan(gains)
+        order = np.argsort(keys[known])
+        self.arcs, self.gains = keys[known][order], np.append(gains[known][order], np.nan)
+
+
+def _filled(rows: DataFrame, column: str, key: str, values: DataFrame) -> DataFrame:
+    """The rows with the column's nulls replaced by the key's value.  Only rows with a null
+    are joined; their keys are the rarer ones, so none has many rows."""
+    missing = rows.filter(F.col(column).isNull()).drop(column).join(values, key)
+    return rows.filter(F.col(column).isNotNull()).unionByName(missing)
 
 
 def score_texts(docs: DataFrame, held_out: Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -134,49 +141,78 @@ def score_texts(docs: DataFrame, held_out: Column, id_column: str = "doc_id", te
     training = texts.filter("not held_out").select("text")
     counts = stored(training.mapInArrow(_count_words, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")), "words")
     tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    words, n = _most_frequent(counts, FREQUENT)
-    model = Automaton(words, n, tokens, distinct)
+    model = Automaton(_most_frequent(counts, FREQUENT), tokens + ADDED * (distinct + 1))
     context = docs.sparkSession.sparkContext
-    untrained = context.broadcast(model)
+    of_words = context.broadcast(model)
 
-    def count_arcs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add_single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            arcs = [untrained.value.steps(t, bounds)[2] for _, t, bounds in _tokens(batch)]
-            arcs = np.concatenate([np.zeros(0, np.int64), *arcs])
-            yield _counted(arcs[arcs >= 0])
-
-    pairs = stored(training.mapInArrow(count_arcs, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-                   .filter("n > 1"), "pairs")
-    arcs, n = _most_frequent(pairs, ARCS)
-    texts_read = counts.filter(F.col("key") == int(END)).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    model.learn(arcs.view(np.int64), n, texts_read)
+            single = of_words.value.log_single[_find(of_words.value.words, _hashes(batch["word"]))]
+            yield batch.append_column("log_single", pa.array(single, from_pandas=True))
+
+    pairs = stored(training.mapInArrow(_count_pairs, "before long, word long, n long")
+                   .groupBy("before", "word").agg(F.sum("n").alias("n")), "pairs")
+    log_single = F.log10((F.coalesce("n", F.lit(0)) + ADDED) / F.lit(model.total))
+    singles = counts.select(F.col("key").alias("word"), log_single.alias("log_single"))
+    weighed = _filled(pairs.mapInArrow(add_single, "before long, word long, n long, log_single double"),
+                      "log_single", "word", singles)
+    # What the discounts leave of a state goes to the words that never follow it.
+    left = F.count("*") * DISCOUNT / F.sum("n")
+    rest = F.greatest(1 - F.sum(F.pow(F.lit(10.0), "log_single")), F.lit(ADDED / model.total))
+    states = stored(weighed.groupBy("before").agg(F.sum("n").alias("n"), F.log10(left / rest).alias("log_backoff")), "states")
+    model.learn_states(_most_frequent(states, FREQUENT))
+    model.learn_arcs(_most_frequent(pairs, ARCS))
+    start = states.filter(F.col("before") == int(START)).select("log_backoff").first()
+    start = start[0] if start else 0.0
     trained = context.broadcast(model)
 
+    def add_state(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            state = _find(trained.value.states, _hashes(batch["before"]))
+            weight = trained.value.log_n[state] + trained.value.log_backoff[state]
+            key = _pair_keys(_hashes(batch["before"]), _hashes(batch["word"]))
+            further = _find(trained.value.arcs, key) < 0
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(key.view(np.int64)), batch["before"], batch["n"], batch["log_single"],
+                 pa.array(weight, from_pandas=True)], ["key", "before", "n", "log_single", "weight"]).filter(pa.array(further))
+
+    weights = states.select("before", (F.log10("n") + F.col("log_backoff")).alias("weight"))
+    gains = (_filled(weighed.mapInArrow(add_state, "key long, before long, n long, log_single double, weight double"),
+                     "weight", "before", weights)
+             .select("key", (F.log10(F.col("n") - DISCOUNT) - F.col("weight") - F.col("log_single")).alias("gain")))
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = trained.value
         for batch in batches:
             for first, t, bounds in _tokens(batch):
-                single, path, rare = trained.value.score(t, bounds)
-                sums = [np.add.reduceat(x, bounds[:-1]) for x in (single, path, ~rare)]
-                rare_at = np.append(0, np.cumsum(rare))[bounds].astype(np.int32)
+                word, state = _find(model.words, t), _find(model.states, t)
+                key = _pair_keys(_before(t, bounds), t)
+                arc = _find(model.arcs, key)
+                rare = (word < 0) | (state < 0) & (t != END)
+                single, backoff = (np.where(rare, 0, np.nan_to_num(x)) for x in (model.log_single[word], model.log_backoff[state]))
+                sums = [np.add.reduceat(x, bounds[:-1]) for x in (single, single + backoff + np.nan_to_num(model.gains[arc]), ~rare)]
                 part = batch.slice(first, len(bounds) - 1)
+                lists = [pa.ListArray.from_arrays(np.append(0, np.cumsum(some))[bounds].astype(np.int32),
+                                                  pa.array(x[some].view(np.int64))) for x, some in ((t, rare), (key, arc < 0))]
                 yield pa.RecordBatch.from_arrays(
                     [part["row"], part["doc_id"], part["held_out"], pa.array(np.diff(bounds)),
-                     pa.array(sums[2].astype(np.int64)), pa.array(sums[0]), pa.array(sums[1]),
-                     pa.ListArray.from_arrays(rare_at, pa.array(t[rare].view(np.int64)))],
-                    ["row", "doc_id", "held_out", "n_tokens", "common", "base", "path", "rare"])
+                     pa.array(sums[2].astype(np.int64)), pa.array(sums[0]), pa.array(sums[1] + start), *lists],
+                    ["row", "doc_id", "held_out", "n_tokens", "common", "base", "path", "rare", "pairs"])
 
     kind = texts.schema["doc_id"].dataType.simpleString()
     scored = stored(texts.withColumn("row", F.monotonically_increasing_id()).mapInArrow(
         read, f"row long, doc_id {kind}, held_out boolean, n_tokens long, common long, base double, path double, "
-              "rare array<long>"), "scored")
-    chance = F.log10((F.coalesce("n", F.lit(0)) + ADDED) / F.lit(model.total))
+              "rare array<long>, pairs array<long>"), "scored")
     rare = (scored.select("row", F.explode("rare").alias("key")).join(counts, "key", "left")
-            .groupBy("row").agg(F.sum(chance).alias("more"), F.count("n").alias("seen")))
-    return (scored.drop("rare").join(rare, "row", "left")
+            .join(states.select(F.col("before").alias("key"), "log_backoff"), "key", "left")
+            .groupBy("row").agg(F.sum(log_single).alias("more"), F.count("n").alias("seen"), F.sum("log_backoff").alias("backoff")))
+    further = (scored.select("row", F.explode("pairs").alias("key")).join(gains, "key")
+               .groupBy("row").agg(F.sum("gain").alias("gain")))
+    more, backoff, gain = (F.coalesce(x, F.lit(0.0)) for x in ("more", "backoff", "gain"))
+    return (scored.drop("rare", "pairs").join(rare, "row", "left").join(further, "row", "left")
             .select("doc_id", "held_out", "n_tokens", (F.col("common") + F.coalesce("seen", F.lit(0))).alias("n_known"),
-                    F.lit(tokens).cast("long").alias("train_tokens"),
-                    (F.col("base") + F.coalesce("more", F.lit(0.0))).alias("base_score"),
-                    (F.col("path") + F.coalesce("more", F.lit(0.0))).alias("score")))
+                    F.lit(tokens).cast("long").alias("train_tokens"), (F.col("base") + more).alias("base_score"),
+                    (F.col("path") + more + backoff + gain).alias("score")))
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,6 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from kensa.llm import language_model
 from kensa.llm.bpe import encode_documents, encoding_digests
 from kensa.llm.components import connected_components
 from kensa.llm.contamination import contaminated
@@ -175,6 +176,30 @@ def test_base_scores_follow_the_formula_and_the_model_is_better(spark, docs, not
     assert score_texts(nothing, F.lit(False)).count() == 0
 
 
+@pytest.mark.parametrize("frequent, arcs", [(1 << 19, 1 << 20), (12, 9), (0, 0)])
+def test_scores_use_every_pair_wherever_it_is_kept(spark, monkeypatch, frequent, arcs):
+    monkeypatch.setattr(language_model, "FREQUENT", frequent)
+    monkeypatch.setattr(language_model, "ARCS", arcs)
+    rng = random.Random(15)
+    texts = {i: " ".join(rng.choices(words(30, 16), weights=range(1, 31), k=rng.randint(0, 25))) for i in range(40)}
+    texts[40] = "unseen " + texts[1]
+    tokens = {i: ["<s>", *t.split(), "</s>"] for i, t in texts.items()}
+    single = Counter(w for i, t in tokens.items() if i % 10 for w in t[1:])
+    pairs = Counter(p for i, t in tokens.items() if i % 10 for p in zip(t, t[1:]))
+    total = sum(single.values()) + 0.1 * (len(single) + 1)
+    alone = lambda w: (single[w] + 0.1) / total
+
+    def chance(v, w):
+        after = {b: n for (a, b), n in pairs.items() if a == v}
+        if w in after:
+            return (after[w] - 0.5) / sum(after.values())
+        return alone(w) * (0.5 * len(after) / sum(after.values()) / (1 - sum(map(alone, after))) if after else 1)
+
+    table = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {r.doc_id: r.score for r in score_texts(table, F.col("doc_id") % 10 == 0).collect()}
+    assert found == pytest.approx({i: sum(math.log10(chance(v, w)) for v, w in zip(t, t[1:])) for i, t in tokens.items()})
+
+
 def test_toxic_words_are_learned(spark, docs, nothing):
     rng = random.Random(10)
     rows = [(i, " ".join([*rng.choices(words(50, 11), k=40), *(["you moron"] if i % 4 == 0 else [])]), int(i % 4 == 0))
