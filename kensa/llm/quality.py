@@ -2,8 +2,8 @@
 
 A Bradley-Terry model gives each document a score, linear in simple measures of its
 text, such that the better document of a pair tends to have the higher one: logistic
-loss on the difference of the pair's measures.  Documents below a quantile of the scores, the
-share of poor documents among the labelled ones, count as poor.
+loss on the difference of the pair's measures.  Documents below a quantile of all scores, the
+share of poor documents among all labelled ones, count as poor.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kensa.llm.labelled import labelled_sample
-from kensa.llm.shared import read_table
+from kensa.llm.shared import read_table, stored
 from kensa.llm.words import Run, word_runs
 
 #: Labelled documents that the model is fitted on, at most, and pairs drawn from them.
@@ -81,6 +81,35 @@ def fit_bradley_terry(x: np.ndarray, good: np.ndarray, pairs: int = PAIRS, ridge
     return weights
 
 
+def value_at(values: DataFrame, column: str, place: int) -> float:
+    """The value that stands at this place, from 0, when all are sorted.  Histograms that
+    get finer lead to it, so no task sorts or holds all values."""
+    values = values.select(F.col(column).alias("x"))
+    while True:
+        low, high, n = values.agg(F.min("x"), F.max("x"), F.count("*")).first()
+        if low == high:
+            return low
+        if n <= 10_000:
+            return sorted(row.x for row in values.collect())[place]
+        slot = F.least(F.floor((F.col("x") - low) / (high - low) * 1000), F.lit(999))
+        for at, count in values.groupBy(slot.alias("slot")).count().orderBy("slot").collect():
+            if place < count:
+                break
+            place -= count
+        values = values.filter(slot == at)
+
+
+def _least_good(ranked: DataFrame, poor_share: float) -> float:
+    """The rank that parts this share of all documents from the better ones: midway
+    between the best poor and the worst good document."""
+    n = ranked.count()
+    if not n:
+        return 0.0
+    good = value_at(ranked, "rank", min(round(n * poor_share), n - 1))
+    poor = ranked.filter(F.col("rank") < good).agg(F.max("rank")).first()[0]
+    return good if poor is None else (good + poor) / 2
+
+
 def score_quality(docs: DataFrame, labels: DataFrame, held_out: Column) -> DataFrame:
     """A quality score per document, learned from labels that are not held out.
 
@@ -108,25 +137,28 @@ def score_quality(docs: DataFrame, labels: DataFrame, held_out: Column) -> DataF
     if len(x):
         centre, spread = x.mean(axis=0), np.maximum(x.std(axis=0), 1e-6)
         weights = fit_bradley_terry((x - centre) / spread, good) / spread
-        ranks = (x - centre) @ weights
-        least = np.quantile(ranks, 1 - good.mean(), method="midpoint")
     else:
-        centre, weights, least = 0.0, None, 0.0
-    offset = np.log((1 - GOOD) / GOOD)
+        centre, weights = 0.0, None
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for run in word_runs(batch["text"]):
                 found = measures(run)
-                rank = (found - centre) @ weights - least if weights is not None else np.zeros(len(found))
-                chance = 1 / (1 + np.exp(np.clip(offset - rank, -500, 500)))
+                ranks = (found - centre) @ weights if weights is not None else np.zeros(len(found))
                 part = batch.slice(run.first, run.last - run.first)
-                yield pa.RecordBatch.from_arrays([part["doc_id"], part["held_out"], pa.array(chance)],
-                                                 ["doc_id", "held_out", "score"])
+                yield pa.RecordBatch.from_arrays([part["doc_id"], part["held_out"], pa.array(ranks)],
+                                                 ["doc_id", "held_out", "rank"])
 
     texts = docs.select("doc_id", held_out.alias("held_out"), "text")
     kind = texts.schema["doc_id"].dataType.simpleString()
-    return (texts.mapInArrow(score, f"doc_id {kind}, held_out boolean, score double")
+    ranked = stored(texts.mapInArrow(rank, f"doc_id {kind}, held_out boolean, rank double"), "ranks")
+    usable = labels.select("doc_id", "quality").dropna().filter(~held_out)
+    usable = usable.join(ranked.select("doc_id"), "doc_id", "left_semi")
+    poor_share = usable.agg(F.avg((F.col("quality") != 1).cast("int"))).first()[0] or 0.0
+    least = _least_good(ranked, poor_share)
+    # A document at the parting rank scores GOOD.
+    score = 1 / (1 + F.exp(F.lit(float(np.log((1 - GOOD) / GOOD))) - (F.col("rank") - F.lit(float(least)))))
+    return (ranked.select("doc_id", "held_out", score.alias("score"))
             .withColumn("predicted", (F.col("score") >= GOOD).cast("int")))
 
 

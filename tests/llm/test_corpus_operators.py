@@ -14,7 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from kensa.llm import language_model
+from kensa.llm import language_model, quality
 from kensa.llm.bpe import encode_documents, encoding_digests
 from kensa.llm.components import connected_components
 from kensa.llm.contamination import contaminated
@@ -225,6 +225,22 @@ def test_quality_ranks_held_out_documents(spark, docs, nothing):
     assert score_quality(nothing, labels, F.lit(False)).count() == 0
 
 
+def test_share_of_poor_documents_follows_all_labels(spark, monkeypatch):
+    monkeypatch.setattr(quality, "TRAINING_ROWS", 20)
+    rng = random.Random(17)
+    rows = [(i, " ".join(f"{w}%" if rng.random() < i / 400 else w for w in words(60, 1000 + i)), int(i < 300)) for i in range(400)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    scored = score_quality(table, table.select("doc_id", "quality"), F.lit(False))
+    assert scored.filter("predicted = 0").count() == 100
+
+
+def test_value_at_a_place_equals_sorting(spark):
+    values = spark.range(30_000).select(F.when(F.col("id") % 3 == 0, 0.5).otherwise(F.rand(3) ** 9).alias("v")).cache()
+    ordered = sorted(r.v for r in values.collect())
+    for place in (0, 12_345, 25_000, 29_999):
+        assert quality.value_at(values, "v", place) == ordered[place]
+
+
 def test_vector_links_equal_brute_force(spark):
     rng = np.random.default_rng(14)
     centre = rng.standard_normal(32)
