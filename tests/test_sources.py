@@ -94,6 +94,22 @@ def test_manifest_archive_and_copy(spark):
     assert [r["v"] for r in spark.read.parquet(copy).collect()] == ["c"]
 
 
+def test_a_large_day_is_archived_by_several_tasks(spark):
+    rows = spark.range(0, 40_000, numPartitions=8).select(
+        F.sha2(F.col("id").cast("string"), 256).alias("v"), F.lit("RETURNS_20240101.csv").alias("file_name"))
+    dest = tempfile.mkdtemp(prefix="kensa-arch-")
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "256k")
+    try:
+        files.archive_by_arrival_day(rows, dest)
+    finally:
+        spark.conf.set(size, before)
+    back = files.read_archive(spark, dest, "v string, file_name string")
+    assert back.distinct().count() == 40_000
+    assert back.select(F.input_file_name()).distinct().count() > 1
+
+
 def test_result_reports_are_named_and_read_back(spark):
     folder = tempfile.mkdtemp(prefix="kensa-rep-")
     results = spark.createDataFrame([("missing_count:a", "missing_count", 3, "fail")],
