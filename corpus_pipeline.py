@@ -25,20 +25,37 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     return with_toxicity(docs, read_table(spark, sf_dir, "labels")).filter("p_toxic < 0.5").select(docs.columns)
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """The rows with a number of their own each as ``doc_id``, in the order of the given
+    ids, which move to ``given_id``.  So rows that repeat an id, or have none, are compared
+    like all others; those without an id come last."""
+    ordered = docs.withColumnRenamed("doc_id", "given_id").orderBy(F.asc_nulls_last("given_id"), F.xxhash64("text"))
+    return stored(ordered.withColumn("doc_id", F.monotonically_increasing_id()), "numbered")
+
+
+def with_given_ids(rows: DataFrame) -> DataFrame:
+    return rows.drop("doc_id").withColumnRenamed("given_id", "doc_id")
+
+
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without lines that stand in an earlier one; n_chars follows the text."""
-    return without_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    cut = with_given_ids(without_repeated_lines(numbered(docs)))
+    return cut.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document, that of the smallest id, of each group of near duplicates."""
-    return not_among(docs, "doc_id", stored(near_duplicates(docs).filter("not kept").select("doc_id"), "dropped"))
+    rows = numbered(docs)
+    dropped = stored(near_duplicates(rows).filter("not kept").select("doc_id"), "dropped")
+    return with_given_ids(not_among(rows, "doc_id", dropped)).select(docs.columns)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that contain no benchmark item."""
-    leaks = contaminated(docs, read_table(spark, sf_dir, "benchmark"))
-    return not_among(docs, "doc_id", stored(leaks.select("doc_id").distinct(), "leaks"))
+    rows = numbered(docs)
+    leaks = contaminated(rows, read_table(spark, sf_dir, "benchmark"))
+    leaks = stored(leaks.select("doc_id").distinct(), "leaks")
+    return with_given_ids(not_among(rows, "doc_id", leaks)).select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from kensa.llm import language_model, quality
 from kensa.llm.bpe import encode_documents, encoding_digests
 from kensa.llm.components import connected_components
@@ -127,6 +128,20 @@ def test_lines_repeat_whatever_their_length_and_script(spark):
     assert found == {(2, 0), (2, 2), (2, 3), (3, 2)}
 
 
+def test_pipeline_compares_rows_with_repeated_or_missing_ids(spark, tmp_path):
+    text, other, leak = (" ".join(words(60, seed)) for seed in (18, 19, 20))
+    rows = [(7, text), (7, text), (None, text), (None, other), (None, leak), (9, None)]
+    table = spark.createDataFrame([(i, t, len(t or "")) for i, t in rows], "doc_id long, text string, n_chars long")
+    spark.createDataFrame([(1, leak)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    key = lambda row: (row[0] or 0, row[1] or "")
+    cut = [(r.doc_id, r.text) for r in corpus_pipeline.remove_repeated_lines(spark, table, "").collect()]
+    assert sorted(cut, key=key) == sorted([(7, text), (7, ""), (None, ""), (None, other), (None, leak), (9, None)], key=key)
+    kept = [(r.doc_id, r.text) for r in corpus_pipeline.remove_near_duplicates(spark, table, "").collect()]
+    assert sorted(kept, key=key) == sorted([(7, text), (None, other), (None, leak), (9, None)], key=key)
+    clean = corpus_pipeline.remove_benchmark_leaks(spark, table, str(tmp_path))
+    assert clean.columns == table.columns and clean.count() == 5 and clean.filter(F.col("text") == leak).count() == 0
+
+
 def test_contained_items_are_found_whatever_the_document_length(spark, docs, nothing):
     item, long = words(30, 6), words(5000, 7)
     partly = [*item[:28], "x", "y"]
