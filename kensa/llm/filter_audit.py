@@ -5,20 +5,17 @@ of the filters that they fail.  Whether a text repeats an earlier document depen
 smallest doc_id that has it, which a later file may bring.  So the least id of each text
 is kept as state; when a smaller one arrives, the former holder is taken out of its
 counter and counted again as a repeat.  All orders are worked out from the counters.
+
+State and counters are tables with one folder per micro-batch.  A batch reads only the
+folders of earlier ones and replaces its own, so one that is run again counts once.
 """
 
 from __future__ import annotations
 
-import json
-from collections import Counter
-from collections.abc import Iterator
 from itertools import permutations
 
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from kensa.llm.shared import read_table
 from kensa.session import new_workspace
@@ -28,9 +25,10 @@ ORDERS = ["".join(order) for order in permutations(FILTERS)]
 SPACES = r"[\x20\x09-\x0D]+"
 
 #: Documents alike in these columns are counted together.
-ALIKE = ["digest", "part", "fails", "good", "toxic", "known"]
-COUNTED = "digest binary, part string, fails string, good boolean, toxic boolean, known boolean, doc_id long, ties long, n long"
+COUNTER = ["part", "fails", "good", "toxic"]
 COUNTERS = "part string, fails string, good boolean, toxic boolean, n long"
+TEXTS = "digest binary, part string, fails string, good boolean, toxic boolean, doc_id long, ties long"
+TEXT_COLUMNS = ["digest", *COUNTER, "doc_id", "ties"]
 
 
 def failed_filters(text: Column) -> Column:
@@ -45,41 +43,42 @@ def failed_filters(text: Column) -> Column:
     return F.concat(*[F.when(condition, letter).otherwise("") for letter, condition in failed.items()])
 
 
-def _combined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per batch, one row for documents alike: the least doc_id, how many rows have it
-    (ties), and the number of all rows.  So many copies of a text travel as few rows."""
-    for batch in batches:
-        ids = pa.Table.from_batches([batch]).group_by([*ALIKE, "doc_id"]).aggregate([([], "count_all")])
-        rows = (ids.sort_by("doc_id").group_by(ALIKE, use_threads=False)
-                .aggregate([("doc_id", "first"), ("count_all", "first"), ("count_all", "sum")]))
-        yield from (rows.rename_columns([*ALIKE, "doc_id", "ties", "n"]).combine_chunks().to_batches())
-
-
-def _settled(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Changes of the counters through new documents with one text.  The state is the least
-    doc_id with the text, and the counted documents that have it."""
-    least, holders = (state.get[0], json.loads(state.get[1])) if state.exists else (None, [])
-    changes: Counter = Counter()
-    for frame in frames:
-        columns = (frame[c].tolist() for c in (*ALIKE[1:], "doc_id", "ties", "n"))
-        for part, fails, good, toxic, known, doc_id, ties, n in zip(*columns):
-            if not known:
-                changes[part, fails, good, toxic] += n
-                continue
-            if least is None or doc_id < least:
-                for *held, count in holders:
-                    changes[held[0], fails, *held[1:]] -= count
-                    changes[held[0], fails + REPEATED, *held[1:]] += count
-                least, holders = doc_id, []
-            first = ties if doc_id == least else 0
-            if first:
-                holders.append((part, good, toxic, first))
-                changes[part, fails, good, toxic] += first
-            changes[part, fails + REPEATED, good, toxic] += n - first
-    if least is not None:
-        state.update((least, json.dumps(holders)))
-    yield pd.DataFrame([(*counter, n) for counter, n in changes.items() if n],
-                       columns=["part", "fails", "good", "toxic", "n"])
+def _combined(rows: DataFrame) -> DataFrame:
+    """One row for documents alike that share a text: the least doc_id, how many rows have
+    it (ties), and the number of all rows.  Both steps combine before they shuffle, so many
+    copies of one text travel as few rows.  Rows without doc_id stay apart."""
+    alike = ["digest", *COUNTER]
+    return (rows.groupBy(*alike, "doc_id").agg(F.count("*").alias("ties"))
+            .groupBy(*alike, F.col("doc_id").isNull().alias("unknown"))
+            .agg(F.min(F.struct("doc_id", "ties")).alias("least"), F.sum("ties").alias("n"))
+            .select(*alike, "least.*", "n"))
+
+
+def _settled(new: DataFrame, state: DataFrame) -> DataFrame:
+    """New rows and those of the state, with how many of a row's documents are the first with
+    their text (first) and how many were counted as such so far (was_first)."""
+    rows = new.withColumn("old", F.lit(False)).unionByName(state.withColumns({"n": F.col("ties"), "old": F.lit(True)}))
+    texts = Window.partitionBy("digest")
+    former = F.min(F.when(F.col("old"), F.col("doc_id"))).over(texts)
+    rows = rows.withColumns({"least": F.min("doc_id").over(texts), "former": former})
+    return rows.select(
+        *new.columns, "old",
+        F.when(F.col("doc_id").isNull(), F.col("n")).when(F.col("doc_id") == F.col("least"), F.col("ties"))
+        .otherwise(0).alias("first"),
+        F.when(F.col("old") & (F.col("doc_id") == F.col("former")), F.col("ties")).otherwise(0).alias("was_first"))
+
+
+def _changes(settled: DataFrame) -> DataFrame:
+    """What a micro-batch changes in the counters: new documents are added, and former first
+    ones are taken out and counted again as repeats."""
+    first = F.struct("fails", (F.col("first") - F.col("was_first")).alias("n"))
+    repeats = F.when(F.col("old"), F.col("was_first") - F.col("first")).otherwise(F.col("n") - F.col("first"))
+    both = F.array(first, F.struct(F.concat("fails", F.lit(REPEATED)).alias("fails"), repeats.alias("n")))
+    return _summed(settled.select("part", "good", "toxic", F.inline(both)).filter("n <> 0"))
+
+
+def _summed(counters: DataFrame) -> DataFrame:
+    return counters.groupBy(*COUNTER).agg(F.sum("n").alias("n"))
 
 
 def failure_counters(docs: DataFrame, labels: DataFrame, folder: str) -> DataFrame:
@@ -93,25 +92,25 @@ def failure_counters(docs: DataFrame, labels: DataFrame, folder: str) -> DataFra
     """
     text = F.coalesce("text", F.lit(""))
     marks = labels.groupBy("doc_id").agg(F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
-    marked = (docs.select("doc_id", F.coalesce("source", F.lit("")).alias("part"),
-                          failed_filters(text).alias("fails"), F.unhex(F.sha2(text, 256)).alias("digest"))
-              .join(marks, "doc_id", "left")
-              .select("digest", "part", "fails", F.coalesce("good", F.lit(False)).alias("good"),
-                      F.coalesce("toxic", F.lit(False)).alias("toxic"), F.col("doc_id").isNotNull().alias("known"),
-                      F.coalesce("doc_id", F.lit(0)).cast("long").alias("doc_id")))
-    changes = (marked.mapInArrow(_combined, COUNTED).groupBy("digest")
-               .applyInPandasWithState(_settled, COUNTERS, "doc_id long, holders string", "append",
-                                       GroupStateTimeout.NoTimeout))
-
-    def summed(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("part", "fails", "good", "toxic").agg(F.sum("n").alias("n"))
+    marked = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("source", F.lit("")).alias("part"),
+                          failed_filters(text).alias("fails"), F.unhex(F.sha2(text, 256)).alias("digest")))
+    read = docs.sparkSession.read
 
     def count(batch: DataFrame, number: int) -> None:
-        summed(batch).write.mode("overwrite").parquet(f"{folder}/counters/batch={number}")
-
-    (changes.writeStream.foreachBatch(count).option("checkpointLocation", f"{folder}/progress")
+        labelled = batch.join(marks, "doc_id", "left").withColumns(
+            {label: F.coalesce(label, F.lit(False)) for label in ("good", "toxic")})
+        earlier = [f"{folder}/texts/batch={k}" for k in range(number)]
+        state = (read.schema(TEXTS + ", old boolean, first long").parquet(*earlier).filter("not old and first > 0")
+                 .filter("doc_id is not null").select(*TEXT_COLUMNS) if earlier
+                 else docs.sparkSession.createDataFrame([], TEXTS))
+        settled = _settled(_combined(labelled), state).filter("not old or first <> was_first")
+        settled.write.mode("overwrite").parquet(f"{folder}/texts/batch={number}")
+        _changes(read.schema(settled.schema).parquet(f"{folder}/texts/batch={number}")).write.mode("overwrite").parquet(
+            f"{folder}/counters/batch={number}")
+
+    (marked.writeStream.foreachBatch(count).option("checkpointLocation", f"{folder}/progress")
      .trigger(availableNow=True).start().awaitTermination())
-    return summed(docs.sparkSession.read.schema(COUNTERS + ", batch long").parquet(f"{folder}/counters"))
+    return _summed(read.schema(COUNTERS).parquet(f"{folder}/counters"))
 
 
 def filter_interactions(counters: DataFrame) -> DataFrame:
