@@ -1,6 +1,9 @@
--- The 24 checks of the customer feed.
-WITH cells AS (
-  SELECT x.col, x.val, x.ok FROM customer_master, LATERAL (VALUES
+-- The 24 checks of the customer feed, all on the rows of the left join to post codes.
+WITH joined AS (
+  SELECT c.*, p.municipality || p.town AS expected
+  FROM customer_master c LEFT JOIN post_code_data p ON c.post_code = p.post_code
+), cells AS (
+  SELECT x.col, x.val, x.ok FROM joined, LATERAL (VALUES
     ('customer_id', customer_id, length(customer_id) <= 20),
     ('customer_name', customer_name, length(customer_name) <= 20),
     ('gender', gender, length(gender) <= 1 AND gender IN ('男', '女', 'F', 'M')),
@@ -16,11 +19,10 @@ WITH cells AS (
   ) x(col, val, ok)
 ), results AS (
   SELECT 'duplicate_count:customer_id' AS check_id, 'duplicate_count' AS metric,
-    (SELECT count(*) FROM (SELECT customer_id FROM customer_master WHERE customer_id IS NOT NULL GROUP BY customer_id HAVING count(*) > 1)) AS value
+    (SELECT count(*) FROM (SELECT customer_id FROM joined WHERE customer_id IS NOT NULL GROUP BY customer_id HAVING count(*) > 1)) AS value
   UNION ALL SELECT 'missing_count:' || col, 'missing_count', count(*) FILTER (WHERE val IS NULL) FROM cells GROUP BY col
   UNION ALL SELECT 'invalid_count:' || col, 'invalid_count', count(*) FILTER (WHERE val IS NOT NULL AND NOT coalesce(ok, false)) FROM cells GROUP BY col
   UNION ALL SELECT 'mismatch_count:address', 'mismatch_count',
-    count(*) FILTER (WHERE NOT coalesce(c.address = p.municipality || p.town, false))
-    FROM customer_master c LEFT JOIN post_code_data p ON c.post_code = p.post_code
+    count(*) FILTER (WHERE NOT coalesce(address = expected, false)) FROM joined
 )
 SELECT check_id, metric, value, CASE WHEN value = 0 THEN 'pass' ELSE 'fail' END AS outcome FROM results

@@ -1,21 +1,20 @@
--- The 36 checks of the raw transaction feed: row checks on the feed rows, agreement
--- checks on the rows of the left joins to customer, its post code and product.
-WITH raw AS (SELECT * FROM transaction_data),
-joined AS (
+-- The 36 checks of the raw transaction feed, all on the rows of the left joins to
+-- customer, its post code and product.
+WITH joined AS (
   SELECT t.*, c.customer_id AS c_id, c.customer_name AS c_name, p.municipality AS p_muni,
     p.prefecture AS p_pref, d.category AS d_cat, d.sub_category AS d_sub, d.product_name AS d_name,
     d.list_price AS d_list, d.cost_price AS d_cost
-  FROM raw t
+  FROM transaction_data t
   LEFT JOIN customer_master c ON t.customer_id = c.customer_id
   LEFT JOIN post_code_data p ON c.post_code = p.post_code
   LEFT JOIN product_master d ON t.product_id = d.product_id
 ),
 known AS (
-  SELECT raw.*,
+  SELECT joined.*,
     customer_id IN (SELECT customer_id FROM customer_master WHERE customer_id IS NOT NULL) AS c_known,
     area IN (SELECT area FROM area_managers WHERE area IS NOT NULL) AS a_known,
     product_id IN (SELECT product_id FROM product_master WHERE product_id IS NOT NULL) AS d_known
-  FROM raw
+  FROM joined
 ),
 cells AS (
   SELECT k.*, x.col, x.val, x.ok, x.req FROM known k, LATERAL (VALUES
@@ -46,9 +45,9 @@ typed AS (
 ),
 results AS (
   SELECT 'duplicate_count:row_id' AS check_id, 'duplicate_count' AS metric,
-    (SELECT count(*) FROM (SELECT row_id FROM raw WHERE row_id IS NOT NULL GROUP BY row_id HAVING count(*) > 1)) AS value
+    (SELECT count(*) FROM (SELECT row_id FROM joined WHERE row_id IS NOT NULL GROUP BY row_id HAVING count(*) > 1)) AS value
   UNION ALL SELECT 'duplicate_count:order_product', 'duplicate_count',
-    (SELECT count(*) FROM (SELECT order_id || product_id AS k FROM raw WHERE order_id || product_id IS NOT NULL GROUP BY k HAVING count(*) > 1))
+    (SELECT count(*) FROM (SELECT order_id || product_id AS k FROM joined WHERE order_id || product_id IS NOT NULL GROUP BY k HAVING count(*) > 1))
   UNION ALL SELECT 'missing_count:' || col, 'missing_count', count(*) FILTER (WHERE val IS NULL) FROM cells GROUP BY col
   UNION ALL SELECT 'invalid_count:' || col, 'invalid_count', count(*) FILTER (WHERE val IS NOT NULL AND NOT coalesce(ok, false)) FROM cells GROUP BY col
   UNION ALL SELECT 'mismatch_count:customer_name', 'mismatch_count', count(*) FILTER (WHERE NOT coalesce(customer_name = c_name, false)) FROM joined

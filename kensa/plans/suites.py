@@ -1,10 +1,11 @@
 """Check suites of the feeds, the staging and warehouse layers and the mart.
 
 Feed suites check raw text as it landed.  Lookups against masters are left
-joins in which a repeated master key multiplies rows, as the agreement checks
-define; checks of the feed row itself count each row once by looking only at
-the first copy of every master key (``_first``).  Everything except key
-checks is one aggregation over the enriched table.
+joins in which a repeated master key multiplies rows; every check of a feed
+suite counts the joined rows.  The warehouse suite counts each line once, by
+looking only at the first copy of every master key (``_first``), and pairs of
+a line and a master row where it compares them.  Everything except key checks
+is one aggregation over the joined table.
 """
 
 from __future__ import annotations
@@ -45,16 +46,22 @@ def _all(conds: Sequence[Column]) -> Column:
 
 
 def with_ordinal(df: DataFrame, key: str, ordinal: str) -> DataFrame:
-    """Number the rows sharing a key value 1, 2, ... (deterministically)."""
-    w = Window.partitionBy(key).orderBy(*[F.col(c).asc_nulls_first() for c in df.columns])
+    """Number the rows sharing a key value 1, 2, ... (deterministically).
+
+    Rows are dealt by key and its length, not by key alone.  So a join on the key shuffles
+    them itself, and only then can adaptive execution split the lines of a customer who has
+    a large share of all."""
+    w = Window.partitionBy(key, F.length(key)).orderBy(*[F.col(c).asc_nulls_first() for c in df.columns])
     return df.withColumn(ordinal, F.row_number().over(w))
 
 
 def known_values(values: DataFrame, column: str, marker: str) -> DataFrame:
     """Distinct non-NULL values of a column with a TRUE marker, for a left
-    join that flags known references without multiplying rows."""
-    return (values.select(F.col(column).alias(f"{marker}_value")).filter(F.col(f"{marker}_value").isNotNull())
-            .distinct().withColumn(marker, F.lit(True)))
+    join that flags known references without multiplying rows.  Grouped by the length too,
+    for the same reason as in ``with_ordinal``."""
+    value = f"{marker}_value"
+    return (values.select(F.col(column).alias(value)).filter(F.col(value).isNotNull())
+            .groupBy(value, F.length(value).alias("_length")).agg(F.lit(True).alias(marker)).drop("_length"))
 
 
 def flag_known(df: DataFrame, column: str, values: DataFrame, value_column: str,
@@ -120,12 +127,8 @@ def validate_post_codes(post_codes: DataFrame) -> DataFrame:
 def validate_customers(customers: DataFrame, post_codes: DataFrame) -> DataFrame:
     """Unique ids, required and allowed values, formats, and that the address
     equals the post code's municipality followed by town."""
-    pc = with_ordinal(
-        post_codes.select(F.col("post_code").alias("_p_code"),
-                          F.col("municipality").alias("_p_muni"), F.col("town").alias("_p_town")),
-        "_p_code", "_p_ord")
-    df = customers.join(pc, customers["post_code"] == pc["_p_code"], "left")
-    first = F.coalesce(F.col("_p_ord"), F.lit(1)) == 1
+    codes = post_codes.select(F.col("post_code").alias("_p_code"), F.concat("municipality", "town").alias("_p_address"))
+    df = customers.join(codes, customers["post_code"] == codes["_p_code"], "left")
     rules = {
         "customer_id": LEN("customer_id", 20),
         "customer_name": LEN("customer_name", 20),
@@ -140,11 +143,10 @@ def validate_customers(customers: DataFrame, post_codes: DataFrame) -> DataFrame
         "address": LEN("address", 500),
     }
     checks = [C.duplicates(["customer_id"])]
-    checks += [C.missing(c, where=first) for c in feeds.CUSTOMERS.names]
-    checks += [C.invalid(c, ok, where=first) for c, ok in rules.items()]
-    expected = F.concat(F.col("_p_muni"), F.col("_p_town"))
-    checks.append(C.flag_mismatch("address", C.equality_flag("address", expected)))
-    return _suite_results(df, checks, key_df=customers)
+    checks += [C.missing(c) for c in feeds.CUSTOMERS.names]
+    checks += [C.invalid(c, ok) for c, ok in rules.items()]
+    checks.append(C.flag_mismatch("address", C.equality_flag("address", "_p_address")))
+    return _suite_results(df, checks)
 
 
 def validate_products(products: DataFrame, makers: DataFrame,
@@ -211,22 +213,24 @@ def validate_returns(returns: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 def enrich_lines(lines: DataFrame, customers: DataFrame, post_codes: DataFrame,
-                 products: DataFrame) -> DataFrame:
+                 products: DataFrame, number_copies: bool = False) -> DataFrame:
     """Left-join lines to their customer, the customer's post code and their
-    product.  Repeated master keys multiply rows; ``_c_ord``, ``_p_ord`` and
-    ``_d_ord`` number the copies of each master key so checks can pick the
-    multiplicity they need."""
-    cust = with_ordinal(customers.select(
+    product.  Repeated master keys multiply rows; with ``number_copies``,
+    ``_c_ord``, ``_p_ord`` and ``_d_ord`` number the copies of each master key
+    so checks can pick the multiplicity they need."""
+    cust = customers.select(
         F.col("customer_id").alias("_c_id"), F.col("customer_name").alias("_c_name"),
-        F.col("post_code").alias("_c_post")), "_c_id", "_c_ord")
-    post = with_ordinal(post_codes.select(
+        F.col("post_code").alias("_c_post"))
+    post = post_codes.select(
         F.col("post_code").alias("_p_code"), F.col("municipality").alias("_p_muni"),
-        F.col("prefecture").alias("_p_pref")), "_p_code", "_p_ord")
-    prod = with_ordinal(products.select(
+        F.col("prefecture").alias("_p_pref"))
+    prod = products.select(
         F.col("product_id").alias("_d_id"), F.col("category").alias("_d_cat"),
         F.col("sub_category").alias("_d_sub"), F.col("product_name").alias("_d_name"),
-        F.col("list_price").alias("_d_list"), F.col("cost_price").alias("_d_cost")),
-        "_d_id", "_d_ord")
+        F.col("list_price").alias("_d_list"), F.col("cost_price").alias("_d_cost"))
+    if number_copies:
+        cust, post, prod = (with_ordinal(cust, "_c_id", "_c_ord"), with_ordinal(post, "_p_code", "_p_ord"),
+                            with_ordinal(prod, "_d_id", "_d_ord"))
     out = lines.join(cust, lines["customer_id"] == cust["_c_id"], "left")
     out = out.join(post, out["_c_post"] == post["_p_code"], "left")
     return out.join(prod, out["product_id"] == prod["_d_id"], "left")
@@ -242,7 +246,6 @@ def validate_transactions(lines: DataFrame, customers: DataFrame, post_codes: Da
     df = enrich_lines(lines, customers, post_codes, products)
     df = flag_known(df, "area", areas, "area", "_area_known")
     df = df.withColumn("order_product", F.concat("order_id", "product_id"))
-    first = _first("_c_ord", "_p_ord", "_d_ord")
     required = ["row_id", "order_id", "order_day", "shipping_day", "shipping_mode", "customer_id",
                 "country", "area", "product_id", "sales", "quantity", "discount_rate", "profit"]
     rules = {
@@ -263,8 +266,8 @@ def validate_transactions(lines: DataFrame, customers: DataFrame, post_codes: Da
     sales, profit = _decimal_int(_c("sales")), _decimal_int(_c("profit"))
     list_price, cost = _decimal_int(_c("_d_list")), _decimal_int(_c("_d_cost"))
     checks = [C.duplicates(["row_id"]), C.duplicates(["order_product"], "duplicate_count:order_product")]
-    checks += [C.missing(c, where=first) for c in required]
-    checks += [C.invalid(c, rules[c], where=first) for c in required]
+    checks += [C.missing(c) for c in required]
+    checks += [C.invalid(c, rules[c]) for c in required]
     for col, master in (("customer_name", "_c_name"), ("municipality", "_p_muni"),
                         ("prefecture", "_p_pref"), ("category", "_d_cat"),
                         ("sub_category", "_d_sub"), ("product_name", "_d_name")):
@@ -272,8 +275,7 @@ def validate_transactions(lines: DataFrame, customers: DataFrame, post_codes: Da
     checks.append(C.failed_rows("sales_above_list", F.coalesce(sales > list_price, F.lit(False))))
     checks.append(C.failed_rows("profit_formula",
                                 ~F.coalesce(profit == sales - cost, F.lit(False))))
-    keyed = lines.withColumn("order_product", F.concat("order_id", "product_id"))
-    return _suite_results(df, checks, key_df=keyed)
+    return _suite_results(df, checks)
 
 
 def _row_count_where(df: DataFrame, cond: Column, sign: int) -> DataFrame:
@@ -287,7 +289,7 @@ def validate_warehouse_transactions(lines: DataFrame, staged: DataFrame, custome
     references, agreement with masters (inner-join semantics: only present,
     unequal pairs count), price and profit rules, and the row count since
     ``as_of`` reconciled with staging."""
-    df = enrich_lines(lines, customers, post_codes, products)
+    df = enrich_lines(lines, customers, post_codes, products, number_copies=True)
     df = flag_known(df, "area", areas, "area", "_area_known")
     df = df.withColumn("order_product", F.concat("order_id", "product_id"))
     first = _first("_c_ord", "_p_ord", "_d_ord")
