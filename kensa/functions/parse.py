@@ -96,6 +96,12 @@ def file_date(file_name: Column | str) -> Column:
     return F.when(digits != "", F.try_to_date(digits, "yyyyMMdd"))
 
 
+def arrival_date(file_name: Column | str) -> Column:
+    """The file's date; a file without one counts as older than all others,
+    as in the order in which files are applied."""
+    return F.coalesce(file_date(file_name), F.lit("0001-01-01").cast("date"))
+
+
 def feed_of(file_name: Column | str) -> Column:
     """Feed name: the file name before its final ``_YYYYMMDD.csv``."""
     return F.regexp_extract(_col(file_name), r"^(.*)_[0-9]{8}\.csv\z", 1)

@@ -71,21 +71,37 @@ def per_file_versions(raw: DataFrame, feed: Feed) -> DataFrame:
     return merge.per_file_versions(keyed, feed.key, F.col("_o"), F.col("_v"))
 
 
-def feed_batch(raw: DataFrame, feed: Feed, per_file: DataFrame | None = None) -> BatchResult:
+def repeated_keys(raw: DataFrame, feed: Feed) -> DataFrame:
+    """Keys that more than one row of a batch holds."""
+    good, typed_key, _ = _keyed(raw, feed)
+    return good.select(*typed_key).groupBy(*feed.key).count().filter("count > 1").select(*feed.key)
+
+
+def feed_batch(raw: DataFrame, feed: Feed, repeated: DataFrame | None = None) -> BatchResult:
     """Resolve raw feed rows (all files of the batch) to the rows the ordered
     per-file upserts would leave: one typed row per key, the version from the
     latest file that holds exactly one distinct row for it.
 
     Rows compare as raw text over every feed column, so exact repeats within a
     file count once.  Rows without ``file_name`` form a single file.
-    ``per_file`` may pass in already materialised per-file versions.
+
+    ``repeated`` may pass in the stored ``repeated_keys``.  Then only rows with
+    these keys are compared; all others pass as they are, without a shuffle
+    where the keys are few enough to be broadcast.
     """
     good, typed_key, order = _keyed(raw, feed)
     bad = raw.filter(~key_is_valid(feed))
-    if per_file is None:
-        per_file = per_file_versions(raw, feed)
-    resolved, conflicts = merge.resolve_per_file(per_file, feed.key)
+    compared = raw
+    if repeated is not None:
+        listed = repeated.select(*[F.col(k).alias(f"_key_{k}") for k in feed.key])
+        same_key = [feeds.typed_value(F.col(k), feed.kind(k)) == F.col(f"_key_{k}") for k in feed.key]
+        compared = raw.join(listed, same_key, "left_semi")
+    resolved, conflicts = merge.resolve_per_file(per_file_versions(compared, feed), feed.key)
     current = feed.typed(resolved.select(f"{merge.VERSION}.*", merge.ORDER), keep=(merge.ORDER,))
+    if repeated is not None:
+        single = good.join(listed, same_key, "left_anti").withColumn(merge.ORDER, order)
+        current = current.unionByName(feed.typed(single, keep=(merge.ORDER,)))
+        good = compared.filter(key_is_valid(feed))
     conflict_rows = (
         good.select(*typed_key, order.alias(merge.ORDER), *[F.col(c).alias(f"_raw_{c}") for c in raw.columns])
         .join(conflicts, [*feed.key, merge.ORDER], "left_semi")
@@ -120,12 +136,20 @@ def typed_feed(raw: DataFrame, feed: Feed, keep_file: bool = True,
 # Whole-history loads from a landing folder
 # --------------------------------------------------------------------------
 
+def last_file(raw: DataFrame) -> DataFrame:
+    """Rows of the file applied last; all rows of a feed without files."""
+    if FILE_NAME not in raw.columns:
+        return raw
+    last = raw.agg(F.max(file_order()).getField("file_name")).first()[0]
+    return raw.filter(F.col(FILE_NAME).eqNullSafe(F.lit(last)))
+
+
 def apply_batch(store: TableStore, raw: DataFrame, feed: Feed,
                 files: list[str] | None = None) -> None:
     """Stage a batch of files and upsert it into the warehouse table.
 
-    Staging receives the typed rows of the batch (repeats kept); the
-    quarantine receives malformed-key rows and conflicting rows; the
+    Staging receives the typed rows of the batch's last file (repeats kept), as
+    each file's load replaces it; the quarantine receives malformed-key rows and conflicting rows; the
     warehouse receives the order-aware upsert of the resolved batch, and the
     new version records every file applied so far.  The warehouse keeps each
     row's file order (``_order``), so batches may arrive in any order.
@@ -135,9 +159,9 @@ def apply_batch(store: TableStore, raw: DataFrame, feed: Feed,
     versions they replace, found with a semi join that reads only the key
     and partition columns of the table.
     """
-    store.write(STAGING, feed.table, typed_feed(raw, feed))
-    per_file = store.write_once("scratch", f"{feed.table}_versions", per_file_versions(raw, feed))
-    batch = feed_batch(raw, feed, per_file)
+    store.write(STAGING, feed.table, typed_feed(last_file(raw), feed))
+    repeated = store.write_once("scratch", f"{feed.table}_repeated_keys", repeated_keys(raw, feed))
+    batch = feed_batch(raw, feed, repeated)
     store.write(QUARANTINE, f"{feed.table}_bad_key", batch.bad_key)
     store.write(QUARANTINE, f"{feed.table}_conflicts", batch.conflicts)
     applied = None

@@ -109,12 +109,12 @@ class DailyRun:
         self.spark, self.store, self.reports = spark, store, reports
 
     def _day_rows(self, raw: DataFrame, day: dt.date) -> DataFrame:
-        return raw.filter(parse.file_date(F.col(FILE_NAME)) <= F.lit(day))
+        return raw.filter(parse.arrival_date(FILE_NAME) <= F.lit(day))
 
     def bootstrap(self, raw: dict[str, DataFrame], before: dt.date) -> None:
         """Load every file dated before ``before`` in one batch per feed."""
         for feed in DAILY_FEEDS:
-            rows = raw[feed.table].filter(parse.file_date(F.col(FILE_NAME)) < F.lit(before))
+            rows = raw[feed.table].filter(parse.arrival_date(FILE_NAME) < F.lit(before))
             loads.apply_batch(self.store, rows, feed)
 
     def run(self, raw: dict[str, DataFrame], masters: dict[str, DataFrame], day,
@@ -216,9 +216,9 @@ def _version_intervals(raw: DataFrame, feed: Feed, end: dt.date) -> DataFrame:
     interval of file dates ``[valid_from, valid_to)`` during which it is the
     current one (``valid_to`` NULL: still current).  Files dated after
     ``end`` are not seen."""
-    seen = raw.filter(parse.file_date(F.col(FILE_NAME)) <= F.lit(end))
+    seen = raw.filter(parse.arrival_date(FILE_NAME) <= F.lit(end))
     current_per_file = loads.feed_batch_versions(seen, feed)
-    day = F.col(merge.ORDER).getField("file_date")
+    day = parse.arrival_date(F.col(merge.ORDER).getField("file_name"))
     per_day = (current_per_file.groupBy(*feed.key, day.alias("valid_from"))
                .agg(F.max_by(merge.VERSION, merge.ORDER).alias(merge.VERSION)))
     w = Window.partitionBy(*feed.key).orderBy("valid_from")

@@ -97,7 +97,12 @@ def daily_totals_stream(spark: SparkSession, source: str, schema: str, feed: Fee
             if before is not None:
                 replaced = before.join(resolved.select(*feed.key), list(feed.key), "left_semi")
                 touched = touched.unionByName(replaced.select(*group))
-            touched = store.write_once("scratch", "touched_groups", touched.distinct())
+            # A batch that stopped after its upsert runs again, but the table no longer shows
+            # which versions it replaced.  So their groups are kept under the batch's number.
+            noted = f"touched_groups_{batch_id}"
+            if store.exists("scratch", noted):
+                touched = touched.unionByName(store.read("scratch", noted))
+            touched = store.write_once("scratch", noted, touched.distinct())
             loads.apply_batch(store, batch, feed)
             lines = loads.warehouse_rows(store, feed)
             in_touched = lines.join(touched, _null_safe_keys(lines, touched, group), "left_semi")
