@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 INTEGER_TEXT = r"^-?[0-9]+\z"
 # Integer text as the feed checks state it: optional sign of either kind.
 SIGNED_INTEGER_TEXT = r"^[-+]?[0-9]+\z"
+# Decimal text: optional sign, ASCII digits, and a point only with digits after it.
+DECIMAL_TEXT = r"^[-+]?[0-9]+([.][0-9]+)?\z"
 # Discount rate: one digit, a point, one or two digits.
 RATE_TEXT = r"^[0-9]\.[0-9]{1,2}\z"
 # Unsigned measurement with one decimal, 1 to 37 integer digits.

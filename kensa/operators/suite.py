@@ -33,38 +33,43 @@ def _result_row(check: Check, value) -> F.Column:
     )
 
 
-def _key_check(df: DataFrame, check: Check) -> DataFrame:
+def _key_check(df: DataFrame, check: Check, by: Sequence[str]) -> DataFrame:
     cols = [F.col(c) for c in check.keys]
     if check.surplus:
         # distinct concatenations: group first (partial aggregation before the
         # shuffle), then count groups
-        per_key = (df.select(F.concat(*cols).alias("_k")).groupBy("_k")
+        per_key = (df.select(*by, F.concat(*cols).alias("_k")).groupBy(*by, "_k")
                    .agg(F.count(F.lit(1)).alias("_n")))
-        one = per_key.agg(
-            (F.sum("_n") - F.count("_k")).alias("v"))
+        value = F.sum("_n") - F.count("_k")
     else:
+        # Rows with a missing key part form groups too, so that every group of ``by`` has a result.
         present = reduce(lambda a, b: a & b, [c.isNotNull() for c in cols])
-        one = (df.filter(present).groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-               .agg(F.sum(F.when(F.col("_n") > 1, 1).otherwise(0)).alias("v")))
-    return one.select(F.inline(F.array(_result_row(check, F.coalesce(F.col("v"), F.lit(0))))))
+        per_key = (df.groupBy(*by, *[c.alias(f"_k{i}") for i, c in enumerate(cols)], present.alias("_present"))
+                   .agg(F.count(F.lit(1)).alias("_n")))
+        value = F.sum(F.when(F.col("_present") & (F.col("_n") > 1), 1).otherwise(0))
+    one = per_key.groupBy(*by).agg(value.alias("v"))
+    return one.select(*by, F.inline(F.array(_result_row(check, F.coalesce(F.col("v"), F.lit(0))))))
 
 
-def run_suite(df: DataFrame, checks: Sequence[Check], key_df: DataFrame | None = None) -> DataFrame:
+def run_suite(df: DataFrame, checks: Sequence[Check], key_df: DataFrame | None = None,
+              by: Sequence[str] = ()) -> DataFrame:
     """One result row per check: check_id, metric, value, outcome (plus
     operator and threshold).
 
     ``key_df`` is the table key checks run on when ``df`` is an enriched copy
-    whose joins may repeat rows; it defaults to ``df``."""
+    whose joins may repeat rows; it defaults to ``df``.  With ``by``, the suite
+    is evaluated for each group of these columns, all in the same pass, and the
+    results start with them."""
     key_df = df if key_df is None else key_df
     row_checks = [c for c in checks if c.is_row_level]
     parts = []
     if row_checks:
-        agg = df.agg(*[c.aggregate.alias(f"_c{i}") for i, c in enumerate(row_checks)])
-        parts.append(agg.select(F.inline(F.array(*[
+        agg = df.groupBy(*by).agg(*[c.aggregate.alias(f"_c{i}") for i, c in enumerate(row_checks)])
+        parts.append(agg.select(*by, F.inline(F.array(*[
             _result_row(c, F.col(f"_c{i}")) for i, c in enumerate(row_checks)]))))
     for c in checks:
         if not c.is_row_level:
-            parts.append(_key_check(key_df, c))
+            parts.append(_key_check(key_df, c, by))
     results = reduce(DataFrame.unionByName, parts)
     return results.withColumn("outcome", _outcome_expr())
 

@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 
 from kensa.functions import parse
 from kensa.operators import merge
+from kensa.operators.declared import ColumnCheck, QueryCheck, run_checks
 from kensa.operators.suite import QualityGateError
 from kensa.operators.suite import quality_gate as gate
 from kensa.operators.tables import TableStore
-from kensa.plans import feeds, loads, mart, models, reports, runs, suites
+from kensa.plans import feeds, loads, mart, models, repairs, reports, runs, suites, trends
 from kensa.plans.landing import Landing
 from kensa.session import new_workspace
 from kensa.sources import files
@@ -278,6 +279,14 @@ def export_check_results(spark: SparkSession, landing: str,
     return read_results(spark, paths)
 
 
+def check_results_trend(spark: SparkSession, landing: str, history: str | None = None) -> DataFrame:
+    """Evaluate the dated feeds' suites for every day, keep the results in the
+    ``history`` folder, and return each check's value over time."""
+    history = history or new_workspace(spark, "report-history")
+    trends.keep_reports(trends.daily_results(Landing(spark, landing)), history)
+    return trends.results_trend(spark, history)
+
+
 # ---------------------------------------------------------------------------
 # Listings and profiles
 # ---------------------------------------------------------------------------
@@ -629,3 +638,50 @@ def forecast_backtest(spark: SparkSession, landing: str, cutoff=dt.date(2024, 12
 def file_load_summary(spark: SparkSession, landing: str) -> DataFrame:
     """Per transaction file: rows, bad keys, conflicting, current and superseded keys."""
     return reports.file_load_summary(Landing(spark, landing).raw(feeds.TRANSACTIONS), feeds.TRANSACTIONS)
+
+
+# ---------------------------------------------------------------------------
+# Declared checks, repairs and cross-table marts
+# ---------------------------------------------------------------------------
+
+UNKNOWN_RETURN_ORDERS = """
+SELECT count(DISTINCT order_id) FROM {return_marks} AS r
+WHERE order_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM {transaction_data} AS t WHERE t.order_id = r.order_id)
+"""
+
+DECLARED_CHECKS = (
+    ColumnCheck("budget_master", "year_month", "invalid_count", "date"),
+    ColumnCheck("budget_master", "budget", "invalid_count", "decimal"),
+    ColumnCheck("product_master", "list_price", "invalid_count", "decimal"),
+    ColumnCheck("temperature_obs", "max_temperature_the_day", "invalid_count", "decimal"),
+    ColumnCheck("transaction_data", "customer_name", "missing_count", where=f"customer_type = '{suites.CONSUMER_TYPE}'"),
+    QueryCheck("unknown_return_orders", UNKNOWN_RETURN_ORDERS),
+)
+
+
+def declared_checks(spark: SparkSession, landing: str, checks=DECLARED_CHECKS, run_ts=None) -> DataFrame:
+    """Run a user's own checks over the raw feeds, and keep the results with the run's time."""
+    results = run_checks(spark, checks, Landing(spark, landing).table)
+    stamped = results.withColumn("run_ts", F.lit(run_ts or dt.datetime.now().replace(microsecond=0)))
+    return _store(spark, "declared-checks").write_once("reports", "declared_checks", stamped).drop("run_ts")
+
+
+def repair_transaction_feed(spark: SparkSession, landing: str, dest: str | None = None) -> DataFrame:
+    """Write the transaction feed with repaired notation to ``dest``, and list each change."""
+    land = Landing(spark, landing)
+    marked = repairs.repaired_feed(land.raw(feeds.TRANSACTIONS), land.raw(feeds.AREA_MANAGERS))
+    repairs.with_repairs(marked).write.mode("errorifexists").parquet(dest or new_workspace(spark, "repaired-feed"))
+    return repairs.listed_repairs(marked)
+
+
+def weather_sales_days(spark: SparkSession, landing: str) -> DataFrame:
+    """Each prefecture's daily sales beside its rain and temperature."""
+    land = Landing(spark, landing)
+    return mart.weather_sales_days(land.lines(), land.current(feeds.PRECIPITATION), land.current(feeds.TEMPERATURE))
+
+
+def products_bought_together(spark: SparkSession, landing: str) -> DataFrame:
+    """Products that customers order together, and how much more often than by chance."""
+    baskets = _store(spark, "baskets").write_once("scratch", "baskets", reports.order_baskets(Landing(spark, landing).lines()))
+    return reports.products_bought_together(baskets)

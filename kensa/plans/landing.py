@@ -33,6 +33,16 @@ class Landing:
                 df = df.repartition(cores)
         return df
 
+    def table(self, name: str) -> DataFrame:
+        """A table by name, for a user's query: ``<feed>`` is the raw feed, and
+        ``warehouse_<feed>`` the warehouse table that its load gives."""
+        known = {f.table: f for f in feeds.ALL_FEEDS}
+        feed = known.get(name.removeprefix("warehouse_"))
+        if feed is None:
+            raise ValueError(f"unknown table {name}; there are {', '.join(known)}, each also as warehouse_<name>")
+        if feed.table == name:
+            return self.raw(feed)
+        return self.current(feed) if feed.key else self.master(feed)
 
     def master(self, feed: Feed) -> DataFrame:
         """A master as its replacement load leaves it: every row, typed."""

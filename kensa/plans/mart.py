@@ -9,10 +9,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kensa.functions import expressions as X
+from kensa.functions import parse
 
 RETURNED_MARK = "○"              # U+25CB: the mark the daily mart counts
 RETURN_MARKS = ("○", "1")        # marks that mean "returned" in return reports
@@ -188,3 +189,32 @@ def returns_by_area_month(lines: DataFrame, returns: DataFrame,
     return out.select("area", "year_month", "orders", "returned_orders",
                       X.safe_ratio("returned_orders", "orders").alias("return_rate"),
                       "returned_sales")
+
+
+def weather_sales_days(lines: DataFrame, precipitation: DataFrame, temperature: DataFrame) -> DataFrame:
+    """Per prefecture and day: sales, quantity and orders beside the day's most rain and
+    highest temperature.
+
+    Each table is reduced to one row per prefecture and day before they meet, so several
+    stations never multiply sales, and a full join keeps days that only one of them has.
+    Prefectures match as exact text."""
+    key = ["prefecture", "day"]
+
+    def weather(observations: DataFrame, column: str, name: str) -> DataFrame:
+        # NULL where the parts name no real day
+        day = parse.parse_slash_date(F.format_string("%04d/%02d/%02d", "year_now", "month_now", "day_now"))
+        dated = observations.select(F.col("prefectures").alias("prefecture"), column, day.alias("day"))
+        return dated.dropna(subset=key).groupBy(*key).agg(F.max(column).alias(name))
+
+    sales = (lines.withColumnRenamed("order_day", "day").dropna(subset=key).groupBy(*key, "order_id")
+             .agg(F.sum("sales").alias("sales"), F.sum("quantity").alias("quantity")).groupBy(*key)
+             .agg(F.sum("sales").alias("total_sales"), F.sum("quantity").alias("total_quantity"),
+                  F.count("order_id").alias("orders")))
+    days = (sales.join(weather(precipitation, "max_value_the_day", "max_precipitation"), key, "full")
+            .join(weather(temperature, "max_temperature_the_day", "max_temperature"), key, "full"))
+
+    def or_zero(name: str, kind: str) -> Column:
+        return F.coalesce(F.col(name), F.lit(0)).cast(kind).alias(name)
+
+    return days.select(*key, or_zero("total_sales", "decimal(38,0)"), or_zero("total_quantity", "decimal(38,0)"),
+                       or_zero("orders", "bigint"), "max_precipitation", "max_temperature")

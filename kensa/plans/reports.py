@@ -380,3 +380,31 @@ def file_load_summary(raw: DataFrame, feed) -> DataFrame:
     return out.select(FILE_NAME, parse.file_date(FILE_NAME).alias("file_date"), "rows", "bad_key_rows",
                       "keys", "conflicting_keys", "current_keys",
                       (F.col("keys") - F.col("conflicting_keys") - F.col("current_keys")).alias("superseded_keys"))
+
+
+# ---------------------------------------------------------------------------
+# Products bought together
+# ---------------------------------------------------------------------------
+
+def order_baskets(lines: DataFrame) -> DataFrame:
+    """Each order's different products, in binary order."""
+    return (lines.select("order_id", "product_id").dropna().groupBy("order_id")
+            .agg(F.array_sort(F.collect_set("product_id")).alias("products")))
+
+
+def products_bought_together(baskets: DataFrame) -> DataFrame:
+    """Every pair of products that an order holds together, with how many orders hold both
+    and each, and the lift: how much more often than by chance.
+
+    ``baskets`` is read several times, so pass stored ones.  Pairs grow with the square of
+    an order, which holds few products."""
+    orders = baskets.count()
+    singles = baskets.select(F.explode("products").alias("product")).groupBy("product").agg(F.count("*").alias("n"))
+    pairs = (baskets.select("products", F.posexplode("products").alias("place", "product_a"))
+             .select("product_a", F.explode(F.expr("slice(products, place + 2, size(products))")).alias("product_b"))
+             .groupBy("product_a", "product_b").agg(F.count("*").alias("pair_orders")))
+    for side in "ab":
+        counted = singles.select(F.col("product").alias(f"product_{side}"), F.col("n").alias(f"orders_{side}"))
+        pairs = pairs.join(counted, f"product_{side}")
+    lift = F.col("pair_orders").cast("double") * orders / (F.col("orders_a") * F.col("orders_b"))
+    return pairs.select("product_a", "product_b", "pair_orders", "orders_a", "orders_b", lift.alias("lift"))

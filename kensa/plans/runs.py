@@ -124,7 +124,22 @@ class DailyRun:
         day = mart.as_date(day)
         run_ts = run_ts or dt.datetime.combine(day, dt.time(23, 0))
         results: dict[str, DataFrame] = {}
-        # 1. feed checks on the day's files and the budget feed
+
+        def report(item):
+            name, df = item
+            path = write_results(df, self.reports, name.replace("validate_", ""), run_ts)
+            return (read_results(self.spark, [path])
+                    .select(F.lit(name).alias("suite"), "check_id", "metric", "value", "outcome"))
+
+        def reported() -> list[DataFrame]:
+            """Write the reports so far.  They are independent jobs; running a few at once
+            keeps the cores busy."""
+            with ThreadPoolExecutor(max_workers=4) as pool:
+                written = list(pool.map(report, results.items()))
+            results.clear()
+            return written
+
+        # 1. feed checks on the day's files and the budget feed, before anything lands
         todays = {f.table: raw[f.table].filter(parse.file_date(F.col(FILE_NAME)) == F.lit(day))
                   for f in DAILY_FEEDS}
         results["validate_budget_feed"] = suites.validate_budgets(raw["budget_master"],
@@ -135,6 +150,7 @@ class DailyRun:
         results["validate_precipitation_feed"] = suites.validate_precipitation(todays["precipitation_obs"])
         results["validate_temperature_feed"] = suites.validate_temperature(todays["temperature_obs"])
         results["validate_return_feed"] = suites.validate_returns(todays["return_marks"])
+        parts = reported()
         # 2. land: budgets whole, file feeds from the files not yet applied
         loads.load_budgets(self.spark, self.store, raw["budget_master"])
         for feed in DAILY_FEEDS:
@@ -166,15 +182,7 @@ class DailyRun:
         recon = suites.reconcile_distinct_days(refreshed, lines, mart.window_start(day))
         results["validate_mart_days"] = recon.select("check_id", F.lit("reconcile").alias("metric"),
                                                      "value", "outcome")
-        def report(item):
-            name, df = item
-            path = write_results(df, self.reports, name.replace("validate_", ""), run_ts)
-            return (read_results(self.spark, [path])
-                    .select(F.lit(name).alias("suite"), "check_id", "metric", "value", "outcome"))
-
-        # the reports are independent jobs; running a few at once keeps the cores busy
-        with ThreadPoolExecutor(max_workers=4) as pool:
-            parts = list(pool.map(report, results.items()))
+        parts += reported()
         return reduce(DataFrame.unionByName, parts)
 
 

@@ -27,6 +27,8 @@ _NEEDS = {
     "append_transaction_files": ("typed",),
     "reload_staging": ("typed",),
     "validate_warehouse_transactions": ("lines", "typed"),
+    "products_bought_together": ("lines",),
+    "weather_sales_days": ("lines", "precipitation", "temperature"),
     "precipitation_above_daily_max": ("precipitation",),
     "incomplete_weather_records": ("precipitation", "temperature"),
     "validate_warehouse_keys": ("returns", "precipitation", "temperature"),
@@ -40,7 +42,7 @@ _PLAIN = ("duplicate_row_ids", "customer_address_mismatches", "transaction_colum
           "load_area_managers", "copy_files_by_pattern", "stream_file_checks",
           "validate_transaction_feed", "validate_customer_feed", "validate_product_feed",
           "validate_precipitation_feed", "validate_temperature_feed", "validate_staging_keys",
-          "quarantine_invalid_transactions")
+          "quarantine_invalid_transactions", "declared_checks")
 
 # Feed suites and the tables they check, in the order of the daily and master runs.
 FEED_SUITES = (("validate_maker_feed", "maker_master"), ("validate_area_manager_feed", "area_managers"),

@@ -85,8 +85,8 @@ def _check_date(c: Column) -> Column:
 
 
 def _suite_results(df: DataFrame, checks: Sequence[C.Check],
-                   key_df: DataFrame | None = None) -> DataFrame:
-    return run_suite(df, checks, key_df).select("check_id", "metric", "value", "outcome")
+                   by: Sequence[str] = ()) -> DataFrame:
+    return run_suite(df, checks, by=by).select(*by, "check_id", "metric", "value", "outcome")
 
 
 def _presence_and_length(columns: dict[str, int], required: Sequence[str]) -> list[C.Check]:
@@ -197,7 +197,7 @@ def validate_budgets(budgets: DataFrame, areas: DataFrame) -> DataFrame:
     return _suite_results(df, checks)
 
 
-def validate_returns(returns: DataFrame) -> DataFrame:
+def validate_returns(returns: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Unique order ids, required values, lengths and the allowed marks."""
     checks = [
         C.duplicates(["order_id"]),
@@ -205,7 +205,7 @@ def validate_returns(returns: DataFrame) -> DataFrame:
         C.invalid("order_id", LEN("order_id", 20)),
         C.invalid("return_flag", LEN("return_flag", 1) & C.allowed("return_flag", RETURN_FLAG_VALUES)),
     ]
-    return _suite_results(returns, checks)
+    return _suite_results(returns, checks, by)
 
 
 # ---------------------------------------------------------------------------
@@ -241,7 +241,7 @@ def _first(*ords: str) -> Column:
 
 
 def validate_transactions(lines: DataFrame, customers: DataFrame, post_codes: DataFrame,
-                          areas: DataFrame, products: DataFrame) -> DataFrame:
+                          areas: DataFrame, products: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The 36 checks of the raw transaction feed."""
     df = enrich_lines(lines, customers, post_codes, products)
     df = flag_known(df, "area", areas, "area", "_area_known")
@@ -275,7 +275,7 @@ def validate_transactions(lines: DataFrame, customers: DataFrame, post_codes: Da
     checks.append(C.failed_rows("sales_above_list", F.coalesce(sales > list_price, F.lit(False))))
     checks.append(C.failed_rows("profit_formula",
                                 ~F.coalesce(profit == sales - cost, F.lit(False))))
-    return _suite_results(df, checks)
+    return _suite_results(df, checks, by)
 
 
 def _row_count_where(df: DataFrame, cond: Column, sign: int) -> DataFrame:
@@ -406,22 +406,22 @@ def _any_incomplete(groups: Sequence[str]) -> Column:
     return cond
 
 
-def validate_precipitation(obs: DataFrame) -> DataFrame:
+def validate_precipitation(obs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The 41 checks of the precipitation feed."""
     checks = _weather_checks(feeds.PRECIPITATION, PRECIPITATION_MEASURES, signed=False)
     now = parse.parse_measure("value_now")
     top = parse.parse_measure("max_value_the_day")
     checks.append(C.failed_rows("now_above_max", F.coalesce(now > top, F.lit(False))))
     checks.append(C.failed_rows("required_together", _any_incomplete(PRECIPITATION_GROUPS)))
-    return _suite_results(obs, checks)
+    return _suite_results(obs, checks, by)
 
 
-def validate_temperature(obs: DataFrame) -> DataFrame:
+def validate_temperature(obs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The 48 checks of the temperature feed."""
     checks = _weather_checks(feeds.TEMPERATURE, TEMPERATURE_MEASURES, signed=True,
                              one_digit=("tenday_the_tenday_period", "highest_this_year"))
     checks.append(C.failed_rows("required_together", _any_incomplete(TEMPERATURE_GROUPS)))
-    return _suite_results(obs, checks)
+    return _suite_results(obs, checks, by)
 
 
 # ---------------------------------------------------------------------------
