@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from kensa.functions import parse
 from kensa.operators import merge
-from kensa.operators.declared import ColumnCheck, QueryCheck, run_checks
+from kensa.operators.declared import ColumnCheck, QueryCheck, query, run_checks
 from kensa.operators.suite import QualityGateError
 from kensa.operators.suite import quality_gate as gate
 from kensa.operators.tables import TableStore
@@ -526,34 +526,37 @@ def reload_staging(spark: SparkSession, landing: str, keyword: str = "TRANSACTIO
 TRANSFORM_SQL = """
 SELECT area, date_format(order_day, 'yyyy-MM') AS order_month, count(*) AS lines,
        sum(sales) AS total_sales
-FROM IDENTIFIER(:source)
+FROM {warehouse_transaction_data}
 WHERE order_day >= :since
 GROUP BY area, date_format(order_day, 'yyyy-MM')
 """
 
 
-def sql_transform(spark: SparkSession, landing: str, sql: str = TRANSFORM_SQL,
-                  since=dt.date(2024, 1, 1), mode: str = "replace") -> DataFrame:
-    """Run user SQL with the warehouse lines bound as ``:source`` and a date
-    parameter, and load the result into a target table by replace or append."""
-    store = _store(spark, "sql-transform")
-    view = f"kensa_lines_{abs(hash(landing)) % 10**8}"
-    Landing(spark, landing).lines().createOrReplaceTempView(view)
-    return loads.sql_transform(spark, store, sql, {"source": view, "since": mart.as_date(since)},
-                               "transform_result", mode)
+def sql_transform(spark: SparkSession, landing: str, sql: str = TRANSFORM_SQL, since=dt.date(2024, 1, 1),
+                  target: str = "transform_result", mode: str = "replace", warehouse: str = "") -> DataFrame:
+    """Run user SQL and load its result into a target table by replace or append.
+
+    The SQL names any feed in braces, as ``{budget_master}``, and its warehouse table as
+    ``{warehouse_budget_master}``; ``:since`` is a date.  The target lies in the
+    ``warehouse`` folder, so that later calls can append to it."""
+    store = TableStore(spark, warehouse) if warehouse else _store(spark, "sql-transform")
+    # Only the parameters that the text names may be passed.
+    params = {"since": mart.as_date(since)} if ":since" in sql else {}
+    return loads.load_result(store, query(spark, sql, Landing(spark, landing).table, params), target, mode)
 
 
 # A user metric: lines whose profit exceeds their sales; expected none.
-METRIC_SQL = "SELECT count(*) FROM IDENTIFIER(:source) WHERE profit > sales"
+METRIC_SQL = "SELECT count(*) FROM {warehouse_transaction_data} WHERE profit > sales"
 
 
-def custom_sql_metric(spark: SparkSession, landing: str, sql: str = METRIC_SQL,
+def custom_sql_metric(spark: SparkSession, landing: str, sql: str = METRIC_SQL, name: str = "profit_above_sales",
                       operator: str = "==", threshold: int = 0) -> DataFrame:
-    """Evaluate a scalar SQL metric over the warehouse lines against a threshold."""
-    view = f"kensa_lines_{abs(hash(landing)) % 10**8}"
-    Landing(spark, landing).lines().createOrReplaceTempView(view)
-    return loads.sql_metric(spark, "sql_metric:profit_above_sales", sql, {"source": view},
-                            operator, threshold)
+    """Evaluate a scalar SQL metric over any feeds and warehouse tables, named as in
+    ``sql_transform``, against a threshold."""
+    check = QueryCheck(name, sql, operator, threshold)
+    return run_checks(spark, [check], Landing(spark, landing).table).select(
+        F.lit(f"sql_metric:{name}").alias("check_id"), F.lit("sql_metric").alias("metric"),
+        F.col("value").cast("bigint").alias("value"), "outcome")
 
 
 # ---------------------------------------------------------------------------

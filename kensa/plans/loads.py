@@ -284,27 +284,11 @@ class FileHistory:
         return self.spark.read.parquet(*paths)
 
 
-def sql_transform(spark: SparkSession, store: TableStore, sql: str, params: dict,
-                  target: str, mode: str = "replace") -> DataFrame:
-    """Run SQL with named parameters (table names through ``IDENTIFIER(:name)``)
-    and load its result into ``target`` by replacement or append."""
-    result = spark.sql(sql, args=params)
-    current = store.read(WAREHOUSE, target)
-    if mode == "append" and current is not None:
-        new = merge.append(current, result)
-    elif mode in ("append", "replace"):
-        new = merge.replace(result)
-    else:
+def load_result(store: TableStore, result: DataFrame, target: str, mode: str = "replace") -> DataFrame:
+    """Load a query's result into a warehouse table by replacement, or append it to the rows
+    that the table holds; return the table."""
+    if mode not in ("append", "replace"):
         raise ValueError(f"mode must be 'replace' or 'append', not {mode!r}")
-    store.write(WAREHOUSE, target, new)
+    current = store.read(WAREHOUSE, target) if mode == "append" else None
+    store.write(WAREHOUSE, target, result if current is None else merge.append(current, result))
     return store.read(WAREHOUSE, target)
-
-
-def sql_metric(spark: SparkSession, check_id: str, sql: str, params: dict,
-               operator: str = "==", threshold: int = 0) -> DataFrame:
-    """A scalar SQL query as a check: check_id, metric, value, outcome."""
-    from kensa.operators.checks import outcome
-    result = spark.sql(sql, args=params)
-    value = F.col(result.columns[0]).cast("bigint")
-    return result.select(F.lit(check_id).alias("check_id"), F.lit("sql_metric").alias("metric"),
-                         value.alias("value"), outcome(value, operator, threshold).alias("outcome"))

@@ -94,3 +94,12 @@ def test_products_of_the_same_orders(spark):
                                   "order_id string, product_id string")
     got = reports.products_bought_together(reports.order_baskets(lines)).collect()
     assert [tuple(r) for r in got] == [("a", "b", 2, 3, 2, pytest.approx(2 * 4 / 6))]
+
+
+def test_user_sql_reads_any_table_and_appends(spark, sf0001, tmp_path):
+    sql = "SELECT count(*) AS n FROM {maker_master} WHERE maker_id IN (SELECT maker_id FROM {warehouse_product_master})"
+    for calls in (1, 2):
+        rows = jobs.sql_transform(spark, sf0001, sql, target="known_makers", mode="append", warehouse=str(tmp_path))
+        assert rows.count() == calls
+    with pytest.raises(ValueError, match="unknown table"):
+        jobs.sql_transform(spark, sf0001, "SELECT * FROM {makers}")

@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from kensa.functions import parse
@@ -77,3 +78,17 @@ def test_daily_upsert_rewrites_only_touched_months(spark, sf0001):
     cols = feeds.TRANSACTIONS.names
     assert rows_of_spark(loads.warehouse_rows(store, feeds.TRANSACTIONS), cols) == \
         rows_of_spark(raw.sparkSession.createDataFrame([], full.schema).unionByName(full), cols)
+
+
+def test_feed_reports_exist_before_anything_lands(spark, sf0001, tmp_path):
+    class Closed(TableStore):
+        """A warehouse that takes no table."""
+        def write(self, *args, **kwargs):
+            raise RuntimeError("closed")
+
+    land = Landing(spark, sf0001)
+    raw = {f.table: land.raw(f) for f in feeds.ALL_FEEDS}
+    with pytest.raises(RuntimeError, match="closed"):
+        runs.DailyRun(spark, Closed(spark, str(tmp_path / "tables")), str(tmp_path / "reports")).run(raw, raw, "2024-12-30")
+    names = {name.split("_FEED_")[0] for name in os.listdir(tmp_path / "reports")}
+    assert names == {"BUDGET", "TRANSACTION", "PRECIPITATION", "TEMPERATURE", "RETURN"}
