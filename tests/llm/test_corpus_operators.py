@@ -142,6 +142,29 @@ def test_pipeline_compares_rows_with_repeated_or_missing_ids(spark, tmp_path):
     assert clean.columns == table.columns and clean.count() == 5 and clean.filter(F.col("text") == leak).count() == 0
 
 
+def test_pipeline_keeps_columns_with_clashing_names(spark, tmp_path):
+    names = ["given_id", "_Word", "_bits", "_maybe", "_lines", "_doc", "_id", "id", "line"]
+    text, other = " ".join(words(60, 21)), " ".join(words(60, 22))
+    rows = [(i, t, 1, *range(len(names))) for i, t in enumerate([text, text, f"{other}\n{text}"])]
+    table = spark.createDataFrame(rows, ", ".join(["doc_id long", "text string", "n_chars long", *(f"{n} int" for n in names)]))
+    spark.createDataFrame([(1, other)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    for stage, texts in ((corpus_pipeline.remove_repeated_lines, ["", text, f"{other}\n"]),
+                         (corpus_pipeline.remove_near_duplicates, [text, f"{other}\n{text}"]),
+                         (corpus_pipeline.remove_benchmark_leaks, [text, text])):
+        result = stage(spark, table, str(tmp_path))
+        assert result.columns == table.columns
+        found = [tuple(r) for r in result.collect()]
+        assert all(r[3:] == tuple(range(len(names))) for r in found)
+        assert sorted(r[1].rstrip("\n") for r in found) == sorted(t.rstrip("\n") for t in texts)
+
+
+def test_lines_of_low_similarity(spark):
+    line = words(12, 23)
+    rows = [(1, " ".join(line)), (2, " ".join(line[:7] + words(5, 24))), (3, " ".join(words(12, 25)))]
+    texts = spark.createDataFrame(rows, "doc_id long, text string")
+    assert [tuple(r) for r in repeated_lines(texts, similarity=0.4).collect()] == [(2, 0)]
+
+
 def test_contained_items_are_found_whatever_the_document_length(spark, docs, nothing):
     item, long = words(30, 6), words(5000, 7)
     partly = [*item[:28], "x", "y"]
