@@ -16,7 +16,7 @@ from kensa.llm.bpe import encoding_digests
 from kensa.llm.contamination import contaminated
 from kensa.llm.lines import without_repeated_lines
 from kensa.llm.near_duplicates import near_duplicates
-from kensa.llm.shared import not_among, read_table, stored
+from kensa.llm.shared import free_name, not_among, read_table, stored
 from kensa.llm.toxicity import with_toxicity
 
 
@@ -25,37 +25,39 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     return with_toxicity(docs, read_table(spark, sf_dir, "labels")).filter("p_toxic < 0.5").select(docs.columns)
 
 
-def numbered(docs: DataFrame) -> DataFrame:
+def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
     """The rows with a number of their own each as ``doc_id``, in the order of the given
-    ids, which move to ``given_id``.  So rows that repeat an id, or have none, are compared
-    like all others; those without an id come last."""
-    ordered = docs.withColumnRenamed("doc_id", "given_id").orderBy(F.asc_nulls_last("given_id"), F.xxhash64("text"))
-    return stored(ordered.withColumn("doc_id", F.monotonically_increasing_id()), "numbered")
+    ids, which move to a new last column, whose name is returned too.  So rows that repeat
+    an id, or have none, are compared like all others; those without an id come last."""
+    given = free_name(docs, "given_id")
+    ordered = docs.withColumn(given, F.col("doc_id")).orderBy(F.asc_nulls_last(given), F.xxhash64("text"))
+    return stored(ordered.withColumn("doc_id", F.monotonically_increasing_id()), "numbered"), given
 
 
-def with_given_ids(rows: DataFrame) -> DataFrame:
-    return rows.drop("doc_id").withColumnRenamed("given_id", "doc_id")
+def with_given_ids(rows: DataFrame, given: str) -> DataFrame:
+    return rows.withColumn("doc_id", F.col(given)).drop(given)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without lines that stand in an earlier one; n_chars follows the text."""
-    cut = with_given_ids(without_repeated_lines(numbered(docs)))
+    rows, given = numbered(docs)
+    cut = with_given_ids(without_repeated_lines(rows), given)
     return cut.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document, that of the smallest id, of each group of near duplicates."""
-    rows = numbered(docs)
+    rows, given = numbered(docs)
     dropped = stored(near_duplicates(rows).filter("not kept").select("doc_id"), "dropped")
-    return with_given_ids(not_among(rows, "doc_id", dropped)).select(docs.columns)
+    return with_given_ids(not_among(rows, "doc_id", dropped), given).select(docs.columns)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that contain no benchmark item."""
-    rows = numbered(docs)
+    rows, given = numbered(docs)
     leaks = contaminated(rows, read_table(spark, sf_dir, "benchmark"))
     leaks = stored(leaks.select("doc_id").distinct(), "leaks")
-    return with_given_ids(not_among(rows, "doc_id", leaks)).select(docs.columns)
+    return with_given_ids(not_among(rows, "doc_id", leaks), given).select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
