@@ -32,10 +32,6 @@ from pyspark.sql import functions as F
 ORDER = "_order"
 VERSION = "_version"
 
-# Largest number of keys an upsert sends to every executor instead of
-# shuffling the target.  Measured by counting the source before the join.
-BROADCAST_KEY_LIMIT = 500_000
-
 
 def resolve_versions(batch: DataFrame, key: Sequence[str], order: Column,
                      version: Column) -> tuple[DataFrame, DataFrame]:
@@ -88,7 +84,7 @@ class DuplicateKeyError(ValueError):
 
 
 def upsert(target: DataFrame, source: DataFrame, key: Sequence[str],
-           source_keys: int | None = None, check_unique: bool = True) -> DataFrame:
+           check_unique: bool = True) -> DataFrame:
     """Merge ``source`` into ``target`` on ``key``.
 
     Matched target rows are replaced by the source row, every non-key value
@@ -96,10 +92,9 @@ def upsert(target: DataFrame, source: DataFrame, key: Sequence[str],
     source must hold each key at most once.  A key with a NULL part never
     matches, so such source rows are added as new rows.
 
-    ``source_keys`` is the row count of the source when the caller knows it;
-    a source of at most ``BROADCAST_KEY_LIMIT`` keys is broadcast so the
-    (large) target is not shuffled.  Otherwise both sides are shuffled on the
-    key and adaptive execution splits skewed partitions.
+    Pass a stored source: Spark then knows its size, and spares the (large)
+    target the shuffle where the source's keys are few enough to be sent to
+    every executor.
     """
     key = list(key)
     keys = source.select(*key).filter(
@@ -108,8 +103,6 @@ def upsert(target: DataFrame, source: DataFrame, key: Sequence[str],
         repeated = keys.groupBy(*key).count().filter(F.col("count") > 1).limit(1).collect()
         if repeated:
             raise DuplicateKeyError(f"merge source repeats key {tuple(repeated[0])[:-1]}")
-    if source_keys is not None and source_keys <= BROADCAST_KEY_LIMIT:
-        keys = F.broadcast(keys)
     kept = target.join(keys, key, "left_anti")
     return kept.unionByName(source.select(*target.columns))
 
@@ -153,23 +146,19 @@ def refresh_window(target: DataFrame, fresh: DataFrame, date_col: str, since) ->
     return old.unionByName(new.select(*target.columns))
 
 
-def upsert_latest(target: DataFrame, source: DataFrame, key: Sequence[str],
-                  source_keys: int | None = None) -> DataFrame:
+def upsert_latest(target: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:
     """Merge ``source`` into ``target`` where both carry their file order in
     ``_order``: per key, the row with the later order wins (the source on a
     tie, so re-applying a file changes nothing).  The result does not depend
     on the order in which batches arrive.
 
-    The target is scanned but never shuffled when the source keys are
-    broadcast (``source_keys`` at most ``BROADCAST_KEY_LIMIT``): unmatched
-    target rows pass through, and only the matched target keys meet the
-    source.
+    The target is scanned but not shuffled where Spark broadcasts the keys of a
+    stored source: unmatched target rows pass through, and only the matched
+    target keys meet the source.
     """
     key = list(key)
     src_keys = source.select(*key, F.col(ORDER).alias("_s_order"))
-    small = source_keys is not None and source_keys <= BROADCAST_KEY_LIMIT
-    probe = F.broadcast(src_keys) if small else src_keys
-    t = target.join(probe, key, "left")
+    t = target.join(src_keys, key, "left")
     keep_target = t.filter(F.col("_s_order").isNull() | (F.col(ORDER) > F.col("_s_order"))).drop("_s_order")
     matched = t.filter(F.col("_s_order").isNotNull()).select(*key, F.col(ORDER).alias("_t_order"))
     src = source.join(matched, key, "left").filter(

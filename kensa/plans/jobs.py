@@ -622,8 +622,8 @@ def return_risk_model(spark: SparkSession, landing: str, split=dt.date(2024, 10,
     """Return probability of every order dated on or after ``split``, from a
     model trained on earlier orders."""
     land = Landing(spark, landing)
-    return models.return_risk(land.lines(), land.returns(), land.master(feeds.CUSTOMERS),
-                              land.master(feeds.PRODUCTS), split)
+    labelled = models.labelled_orders(land.lines(), land.returns(), land.master(feeds.CUSTOMERS), land.master(feeds.PRODUCTS))
+    return models.return_risk(_store(spark, "return-risk").write_once("scratch", "labelled_orders", labelled), split)
 
 
 def daily_sales_forecast(spark: SparkSession, landing: str, horizon: int = 30) -> DataFrame:

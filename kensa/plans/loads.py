@@ -177,21 +177,18 @@ def apply_batch(store: TableStore, raw: DataFrame, feed: Feed,
         store.write(WAREHOUSE, feed.table, current, partition_by, applied_files=applied)
         return
     resolved = store.write_once("scratch", f"{feed.table}_resolved", current)
-    n = resolved.count()
     if part is None:
-        new = merge.upsert_latest(target, resolved, feed.key, source_keys=n)
+        new = merge.upsert_latest(target, resolved, feed.key)
         store.write(WAREHOUSE, feed.table, new, applied_files=applied)
         return
     column = feed.partition[0]
     keys = resolved.select(*feed.key)
-    if n <= merge.BROADCAST_KEY_LIMIT:
-        keys = F.broadcast(keys)
     old = target.select(*feed.key, column).join(keys, list(feed.key), "left_semi").select(column)
     touched = {r[0] for r in old.union(resolved.select(column)).distinct().collect()}
     in_touched = F.col(column).isin(*[m for m in touched if m is not None])
     if None in touched:
         in_touched = in_touched | F.col(column).isNull()
-    new = merge.upsert_latest(target.filter(in_touched), resolved, feed.key, source_keys=n)
+    new = merge.upsert_latest(target.filter(in_touched), resolved, feed.key)
     store.write_partitions(WAREHOUSE, feed.table, new, column,
                            [partition_dir(column, m) for m in touched], applied_files=applied)
 

@@ -58,21 +58,26 @@ def return_labels(returns: DataFrame, marks=RETURN_MARKS) -> DataFrame:
         "order_id", F.lit(1.0).alias("label"))
 
 
-def return_risk(lines: DataFrame, returns: DataFrame, customers: DataFrame,
-                products: DataFrame, split=dt.date(2024, 10, 1), reg_param: float = 0.05) -> DataFrame:
+def labelled_orders(lines: DataFrame, returns: DataFrame, customers: DataFrame,
+                    products: DataFrame) -> DataFrame:
+    """Orders with their features and label: 1 if returned, else 0."""
+    orders = order_features(lines, customers, products)
+    return (orders.join(return_labels(returns), "order_id", "left")
+            .withColumn("label", F.coalesce(F.col("label"), F.lit(0.0))))
+
+
+def return_risk(labelled: DataFrame, split=dt.date(2024, 10, 1), reg_param: float = 0.05) -> DataFrame:
     """Fit a logistic regression of "order returned" on orders dated before
-    ``split`` and score every order dated on or after it.
+    ``split`` and score every order dated on or after it.  The fit reads
+    ``labelled`` many times, so pass stored ``labelled_orders``.
 
     Features come only from the order's lines and the masters.  The model is
     regularised; with an intercept its mean prediction matches the training
     share of returned orders, so scores stay calibrated even when labels
     carry little signal."""
-    orders = order_features(lines, customers, products)
-    labelled = (orders.join(return_labels(returns), "order_id", "left")
-                .withColumn("label", F.coalesce(F.col("label"), F.lit(0.0))))
-    cats = [c for c in CATEGORICAL]
+    cats = list(CATEGORICAL)
     filled = labelled.fillna({c: "(none)" for c in cats})
-    stages = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in cats]
+    stages = [StringIndexer(inputCols=cats, outputCols=[f"{c}_ix" for c in cats], handleInvalid="keep")]
     stages.append(OneHotEncoder(inputCols=[f"{c}_ix" for c in cats],
                                 outputCols=[f"{c}_vec" for c in cats], handleInvalid="keep"))
     stages.append(VectorAssembler(inputCols=list(NUMERIC) + [f"{c}_vec" for c in cats],

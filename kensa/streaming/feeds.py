@@ -104,7 +104,9 @@ def daily_totals_stream(spark: SparkSession, source: str, schema: str, feed: Fee
                 touched = touched.unionByName(store.read("scratch", noted))
             touched = store.write_once("scratch", noted, touched.distinct())
             loads.apply_batch(store, batch, feed)
-            lines = loads.warehouse_rows(store, feed)
+            months = [r[0] for r in touched.select(F.date_format("order_day", "yyyy-MM")).distinct().collect()]
+            lines = (store.read(loads.WAREHOUSE, feed.table).filter(F.col(feed.partition[0]).isin(months))
+                     .select(*feed.names))
             in_touched = lines.join(touched, _null_safe_keys(lines, touched, group), "left_semi")
             fresh = daily_totals(in_touched)
             old = store.read(loads.WAREHOUSE, TOTALS_TABLE)

@@ -88,7 +88,7 @@ def test_upsert_latest_is_order_independent(spark):
         table = None
         for name in order:
             cur = loads.feed_batch(df.filter(F.col("file_name") == name), TINY).current
-            table = cur if table is None else merge.upsert_latest(table, cur, ["k"], source_keys=10)
+            table = cur if table is None else merge.upsert_latest(table, cur, ["k"])
             table = spark.createDataFrame(table.collect(), table.schema)
         got = {int(r["k"]): (r["v"], r["w"]) for r in table.collect()}
         assert got == want
@@ -97,7 +97,7 @@ def test_upsert_latest_is_order_independent(spark):
 def test_plain_upsert_takes_nulls_and_adds_keys(spark):
     target = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
     source = spark.createDataFrame([(2, None), (3, "c"), (None, "n")], "k int, v string")
-    got = {tuple(r) for r in merge.upsert(target, source, ["k"], source_keys=3).collect()}
+    got = {tuple(r) for r in merge.upsert(target, source, ["k"]).collect()}
     assert got == {(1, "a"), (2, None), (3, "c"), (None, "n")}
 
 

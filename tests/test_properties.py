@@ -27,8 +27,8 @@ def as_rows(items):
 def test_upsert_latest_is_idempotent(spark, first, second):
     a = loads.feed_batch(spark.createDataFrame(as_rows(first), SCHEMA), TINY).current
     b = loads.feed_batch(spark.createDataFrame(as_rows(second), SCHEMA), TINY).current
-    once = merge.upsert_latest(a, b, ["k"], source_keys=20)
-    twice = merge.upsert_latest(once, b, ["k"], source_keys=20)
+    once = merge.upsert_latest(a, b, ["k"])
+    twice = merge.upsert_latest(once, b, ["k"])
     rows = lambda df: sorted((int(r["k"]), r["v"] or "") for r in df.collect())
     assert rows(once) == rows(twice)
 
