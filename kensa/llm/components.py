@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kensa.llm.shared import stored
@@ -53,20 +53,24 @@ def groups_by_buckets(members: DataFrame, verify: Callable[[DataFrame], DataFram
     Most buckets are then one connected group and done.  Where groups remain apart, the
     members outside the hub's group are compared with those of other groups too, if their
     sketches are ``close``, which must hold for all similar pairs; so the stars lose no
-    connection.  A pair that shares many buckets is made in the first of them only.  What these pairs add connects whole groups, so few links are left then."""
-    keyed = members.select("id", F.explode("buckets").alias("bucket"))
-    order = _shuffled(F.col("id"))
-    hubs = keyed.groupBy("bucket").agg(F.min_by("id", order).alias("hub"), F.max_by("id", order).alias("other"))
-    shared = stored(keyed.join(hubs.filter("hub != other"), "bucket"), "buckets")
-    links = stored(verify(_pairs(shared.select("id", F.explode(F.array("hub", "other")).alias("to")), "id", "to")), "star-links")
+    connection.  A pair that shares many such buckets is made in the first of them only.
+    What these pairs add connects whole groups, so few links are left then."""
+    # One shuffle deals the ids by bucket; hubs and members both read it, and buckets of one are never written.
+    keyed = members.select("id", F.explode("buckets").alias("bucket")).repartition("bucket")
+    order, whole = _shuffled(F.col("id")), Window.partitionBy("bucket")
+    shared = stored(keyed.withColumn("hub", F.min_by("id", order).over(whole))
+                    .withColumn("other", F.max_by("id", order).over(whole)).filter("hub != other"), "buckets")
+    stars = shared.select("id", F.explode(F.array("hub", "other")).alias("to"))
+    links = stored(verify(_pairs(stars, "id", "to")), "star-links")
     groups = stored(connected_components(links), "groups")
 
     placed = shared.join(groups, "id", "left").withColumn("part", F.coalesce("component_id", "id"))
     split = (placed.groupBy("bucket").agg(F.min("part").alias("p"), F.max("part").alias("q"),
                                           F.max(F.when(F.col("id") == F.col("hub"), F.col("part"))).alias("hub_part"))
              .filter("p != q").select("bucket", "hub_part"))
-    apart = stored(placed.filter("id != hub and id != other").select("bucket", "id", "part").join(split, "bucket")
-                   .join(members, "id"), "apart")
+    apart = stored(placed.filter("id != hub and id != other").select("bucket", "id", "part").join(split, "bucket"), "apart")
+    lists = apart.groupBy("id").agg(F.collect_list("bucket").alias("buckets"))
+    apart = apart.join(lists.join(members.select("id", "sketch"), "id"), "id")
     columns = ("id", "part", "sketch", "buckets")
     left = apart.filter("part != hub_part").select("bucket", "hub_part", *[F.col(c).alias(f"a_{c}") for c in columns])
     right = apart.select("bucket", *[F.col(c).alias(f"b_{c}") for c in columns])
