@@ -29,6 +29,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kensa.operators.membership import without
+
 ORDER = "_order"
 VERSION = "_version"
 
@@ -146,21 +148,26 @@ def refresh_window(target: DataFrame, fresh: DataFrame, date_col: str, since) ->
     return old.unionByName(new.select(*target.columns))
 
 
-def upsert_latest(target: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:
+def shared_keys(target: DataFrame, source: DataFrame, key: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """Keys that both sides hold, with the file orders ``_old`` and ``_new`` and the
+    target's ``keep`` columns.  Reads no other columns."""
+    old = target.select(*key, F.col(ORDER).alias("_old"), *keep)
+    return old.join(source.select(*key, F.col(ORDER).alias("_new")), list(key))
+
+
+def upsert_latest(target: DataFrame, source: DataFrame, key: Sequence[str],
+                  shared: DataFrame | None = None) -> DataFrame:
     """Merge ``source`` into ``target`` where both carry their file order in
     ``_order``: per key, the row with the later order wins (the source on a
     tie, so re-applying a file changes nothing).  The result does not depend
     on the order in which batches arrive.
 
-    The target is scanned but not shuffled where Spark broadcasts the keys of a
-    stored source: unmatched target rows pass through, and only the matched
-    target keys meet the source.
+    Only keys that both sides hold need a decision; ``shared`` may pass in their
+    stored ``shared_keys``.  Whole rows of other keys pass without a shuffle.
     """
     key = list(key)
-    src_keys = source.select(*key, F.col(ORDER).alias("_s_order"))
-    t = target.join(src_keys, key, "left")
-    keep_target = t.filter(F.col("_s_order").isNull() | (F.col(ORDER) > F.col("_s_order"))).drop("_s_order")
-    matched = t.filter(F.col("_s_order").isNotNull()).select(*key, F.col(ORDER).alias("_t_order"))
-    src = source.join(matched, key, "left").filter(
-        F.col("_t_order").isNull() | (F.col(ORDER) >= F.col("_t_order"))).drop("_t_order")
-    return keep_target.unionByName(src.select(*target.columns))
+    if shared is None:
+        shared = shared_keys(target, source, key)
+    replaced = shared.filter(F.col("_new") >= F.col("_old")).select(*key)
+    outdated = shared.filter(F.col("_new") < F.col("_old")).select(*key)
+    return without(target, key, replaced).unionByName(without(source.select(*target.columns), key, outdated))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from kensa.plans import feeds
 from kensa.plans.feeds import Feed
-from kensa.plans.loads import feed_batch
+from kensa.plans.loads import current_rows, feed_batch
 
 
 class Landing:
@@ -50,7 +50,7 @@ class Landing:
 
     def current(self, feed: Feed) -> DataFrame:
         """A file feed (or budgets) as its upsert load leaves it."""
-        return feed_batch(self.raw(feed), feed).current.select(*feed.names)
+        return current_rows(self.raw(feed), feed).select(*feed.names)
 
     def lines(self) -> DataFrame:
         return self.current(feeds.TRANSACTIONS)

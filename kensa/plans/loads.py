@@ -14,12 +14,15 @@ three-part key.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kensa.functions import parse
 from kensa.operators import merge
+from kensa.operators.membership import marked
 from kensa.operators.tables import TableStore, partition_dir
 from kensa.plans import feeds
 from kensa.plans.feeds import FILE_MODIFIED_AT, FILE_NAME, Feed
@@ -77,31 +80,18 @@ def repeated_keys(raw: DataFrame, feed: Feed) -> DataFrame:
     return good.select(*typed_key).groupBy(*feed.key).count().filter("count > 1").select(*feed.key)
 
 
-def feed_batch(raw: DataFrame, feed: Feed, repeated: DataFrame | None = None) -> BatchResult:
+def feed_batch(raw: DataFrame, feed: Feed) -> BatchResult:
     """Resolve raw feed rows (all files of the batch) to the rows the ordered
     per-file upserts would leave: one typed row per key, the version from the
     latest file that holds exactly one distinct row for it.
 
     Rows compare as raw text over every feed column, so exact repeats within a
     file count once.  Rows without ``file_name`` form a single file.
-
-    ``repeated`` may pass in the stored ``repeated_keys``.  Then only rows with
-    these keys are compared; all others pass as they are, without a shuffle
-    where the keys are few enough to be broadcast.
     """
     good, typed_key, order = _keyed(raw, feed)
     bad = raw.filter(~key_is_valid(feed))
-    compared = raw
-    if repeated is not None:
-        listed = repeated.select(*[F.col(k).alias(f"_key_{k}") for k in feed.key])
-        same_key = [feeds.typed_value(F.col(k), feed.kind(k)) == F.col(f"_key_{k}") for k in feed.key]
-        compared = raw.join(listed, same_key, "left_semi")
-    resolved, conflicts = merge.resolve_per_file(per_file_versions(compared, feed), feed.key)
+    resolved, conflicts = merge.resolve_per_file(per_file_versions(raw, feed), feed.key)
     current = feed.typed(resolved.select(f"{merge.VERSION}.*", merge.ORDER), keep=(merge.ORDER,))
-    if repeated is not None:
-        single = good.join(listed, same_key, "left_anti").withColumn(merge.ORDER, order)
-        current = current.unionByName(feed.typed(single, keep=(merge.ORDER,)))
-        good = compared.filter(key_is_valid(feed))
     conflict_rows = (
         good.select(*typed_key, order.alias(merge.ORDER), *[F.col(c).alias(f"_raw_{c}") for c in raw.columns])
         .join(conflicts, [*feed.key, merge.ORDER], "left_semi")
@@ -110,6 +100,37 @@ def feed_batch(raw: DataFrame, feed: Feed, repeated: DataFrame | None = None) ->
     return BatchResult(current, bad, conflict_rows)
 
 
+def split_batch(raw: DataFrame, feed: Feed, repeated: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Raw rows to compare, which may share their key with another one or have a bad key,
+    and raw rows whose key surely stands alone.  ``repeated`` are the ``repeated_keys``."""
+    names = [f"_key_{k}" for k in feed.key]
+    keyed = raw.select("*", *[feeds.typed_value(F.col(k), feed.kind(k)).alias(n) for k, n in zip(feed.key, names)])
+    flagged, maybe = marked(keyed, names, repeated)
+    compared = F.col(maybe) | reduce(or_, [F.col(n).isNull() for n in names])
+    return flagged.filter(compared).select(*raw.columns), flagged.filter(~compared).select(*raw.columns)
+
+
+def _with_single(current: DataFrame, single: DataFrame, feed: Feed) -> DataFrame:
+    ordered = single.withColumn(merge.ORDER, _keyed(single, feed)[2])
+    return current.unionByName(feed.typed(ordered, keep=(merge.ORDER,)))
+
+
+def stored_batch(store: TableStore, raw: DataFrame, feed: Feed) -> BatchResult:
+    """The same as ``feed_batch``, with most rows passing as they are: only rows to
+    compare are stored and shuffled."""
+    repeated = store.write_once("scratch", f"{feed.table}_repeated_keys", repeated_keys(raw, feed))
+    compared, single = split_batch(raw, feed, repeated)
+    batch = feed_batch(store.write_once("scratch", f"{feed.table}_compared", compared), feed)
+    return BatchResult(_with_single(batch.current, single, feed), batch.bad_key, batch.conflicts)
+
+
+def current_rows(raw: DataFrame, feed: Feed) -> DataFrame:
+    """The current rows of ``feed_batch`` without storing anything.  Whole rows are shuffled
+    only where their key may repeat; of all others, only the columns in use are read."""
+    compared, single = split_batch(raw, feed, repeated_keys(raw, feed))
+    return _with_single(feed_batch(compared, feed).current, single, feed)
+
+
 def feed_batch_versions(raw: DataFrame, feed: Feed) -> DataFrame:
     """Every usable version per key and file of a batch (raw text in
     ``_version``, file order in ``_order``), conflicting files left out."""
@@ -140,7 +161,8 @@ def last_file(raw: DataFrame) -> DataFrame:
     """Rows of the file applied last; all rows of a feed without files."""
     if FILE_NAME not in raw.columns:
         return raw
-    last = raw.agg(F.max(file_order()).getField("file_name")).first()[0]
+    landed = raw.groupBy(FILE_NAME).agg(F.max(FILE_MODIFIED_AT).alias(FILE_MODIFIED_AT))
+    last = landed.agg(F.max(file_order()).getField("file_name")).first()[0]
     return raw.filter(F.col(FILE_NAME).eqNullSafe(F.lit(last)))
 
 
@@ -153,42 +175,55 @@ def apply_batch(store: TableStore, raw: DataFrame, feed: Feed,
     warehouse receives the order-aware upsert of the resolved batch, and the
     new version records every file applied so far.  The warehouse keeps each
     row's file order (``_order``), so batches may arrive in any order.
+    """
+    current = stage_batch(store, raw, feed)
+    if store.exists(WAREHOUSE, feed.table):
+        current = store.write_once("scratch", f"{feed.table}_resolved", current)
+    merge_batch(store, current, raw, feed, files)
+
+
+def stage_batch(store: TableStore, raw: DataFrame, feed: Feed) -> DataFrame:
+    """Write a batch's staging and quarantine; return its resolved rows, with their partition."""
+    store.write(STAGING, feed.table, typed_feed(last_file(raw), feed))
+    batch = stored_batch(store, raw, feed)
+    store.write(QUARANTINE, f"{feed.table}_bad_key", batch.bad_key)
+    store.write(QUARANTINE, f"{feed.table}_conflicts", batch.conflicts)
+    part = feed.partition_value()
+    return batch.current if part is None else batch.current.withColumn(feed.partition[0], part)
+
+
+def merge_batch(store: TableStore, resolved: DataFrame, raw: DataFrame, feed: Feed,
+                files: list[str] | None = None) -> None:
+    """Upsert the resolved rows of a batch into the warehouse table.  They are read
+    several times if the table exists, so pass stored ones then.
 
     A partitioned warehouse table (by month) rewrites only the partitions
     the batch touches: those of its new versions and those holding the
-    versions they replace, found with a semi join that reads only the key
+    versions they replace, found with a join that reads only the key, order
     and partition columns of the table.
     """
-    store.write(STAGING, feed.table, typed_feed(last_file(raw), feed))
-    repeated = store.write_once("scratch", f"{feed.table}_repeated_keys", repeated_keys(raw, feed))
-    batch = feed_batch(raw, feed, repeated)
-    store.write(QUARANTINE, f"{feed.table}_bad_key", batch.bad_key)
-    store.write(QUARANTINE, f"{feed.table}_conflicts", batch.conflicts)
     applied = None
     if FILE_NAME in raw.columns:
         if files is None:
             files = [r[0] for r in raw.select(FILE_NAME).distinct().collect()]
         applied = store.applied_files(WAREHOUSE, feed.table) | set(files)
-    part = feed.partition_value()
-    current = batch.current if part is None else batch.current.withColumn(feed.partition[0], part)
-    partition_by = () if part is None else (feed.partition[0],)
+    partition_by = () if feed.partition is None else (feed.partition[0],)
     target = store.read(WAREHOUSE, feed.table)
     if target is None:
-        store.write(WAREHOUSE, feed.table, current, partition_by, applied_files=applied)
+        store.write(WAREHOUSE, feed.table, resolved, partition_by, applied_files=applied)
         return
-    resolved = store.write_once("scratch", f"{feed.table}_resolved", current)
-    if part is None:
-        new = merge.upsert_latest(target, resolved, feed.key)
+    shared = store.write_once("scratch", f"{feed.table}_shared_keys",
+                              merge.shared_keys(target, resolved, feed.key, partition_by))
+    if not partition_by:
+        new = merge.upsert_latest(target, resolved, feed.key, shared)
         store.write(WAREHOUSE, feed.table, new, applied_files=applied)
         return
     column = feed.partition[0]
-    keys = resolved.select(*feed.key)
-    old = target.select(*feed.key, column).join(keys, list(feed.key), "left_semi").select(column)
-    touched = {r[0] for r in old.union(resolved.select(column)).distinct().collect()}
+    touched = {r[0] for r in shared.select(column).union(resolved.select(column)).distinct().collect()}
     in_touched = F.col(column).isin(*[m for m in touched if m is not None])
     if None in touched:
         in_touched = in_touched | F.col(column).isNull()
-    new = merge.upsert_latest(target.filter(in_touched), resolved, feed.key)
+    new = merge.upsert_latest(target.filter(in_touched), resolved, feed.key, shared)
     store.write_partitions(WAREHOUSE, feed.table, new, column,
                            [partition_dir(column, m) for m in touched], applied_files=applied)
 
