@@ -358,18 +358,20 @@ def file_load_summary(raw: DataFrame, feed) -> DataFrame:
     for (not applied), keys whose current version comes from it, and keys it
     applied that a later file superseded.
 
-    All counts come from the per-key-and-file versions the load computes,
-    so a file whose rows never reach the warehouse stands out."""
+    The counts follow the load: keys that may repeat are compared per file, and
+    a row whose key stands alone is current.  So a file whose rows never reach
+    the warehouse stands out."""
     from kensa.operators import merge
     from kensa.plans import loads
-    per_file = loads.per_file_versions(raw, feed)
-    resolved, _ = merge.resolve_per_file(per_file, feed.key)
-    winners = resolved.select(*feed.key, F.col(merge.ORDER).alias("_win"), F.lit(True).alias("_current"))
+    compared, single = loads.split_batch(raw, feed, loads.repeated_keys(raw, feed))
+    per_file = (loads.per_file_versions(compared, feed)
+                .select(*feed.key, merge.ORDER, F.col("_lo").eqNullSafe(F.col("_hi")).alias("_agree")))
+    winners = per_file.filter("_agree").groupBy(*feed.key).agg(F.max(merge.ORDER).alias("_win"))
     keyed = (per_file.join(winners, [*feed.key], "left")
-             .select(F.col(merge.ORDER).getField("file_name").alias(FILE_NAME),
-                     F.col("_lo").eqNullSafe(F.col("_hi")).alias("_agree"),
-                     (F.col("_current") & (F.col(merge.ORDER) == F.col("_win"))).alias("_is_current")))
-    per_key = keyed.groupBy(FILE_NAME).agg(
+             .select(F.col(merge.ORDER).getField("file_name").alias(FILE_NAME), "_agree",
+                     (F.col(merge.ORDER) == F.col("_win")).alias("_is_current")))
+    alone = single.select(FILE_NAME, F.lit(True).alias("_agree"), F.lit(True).alias("_is_current"))
+    per_key = keyed.unionByName(alone).groupBy(FILE_NAME).agg(
         F.count(F.lit(1)).alias("keys"),
         F.count(F.when(~F.col("_agree"), 1)).alias("conflicting_keys"),
         F.count(F.when(F.col("_is_current"), 1)).alias("current_keys"))

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from kensa.plans import feeds
+from kensa.plans import feeds, reports
 from kensa.plans.landing import Landing
 
 ROWS, WIDTH = 2000, 1000
@@ -43,7 +43,9 @@ def landing(spark, tmp_path_factory):
 @pytest.mark.parametrize("report, expected", [
     (lambda land: land.lines().filter("row_id = 7 or row_id = 8").selectExpr("int(row_id)", "right(product_name, 14)"),
      {(7, "T_20240102.csv"), (8, "T_20240101.csv")}),
-], ids=["current lines"])
+    (lambda land: reports.file_load_summary(land.raw("transaction_data"), feeds.TRANSACTIONS).drop("file_date"),
+     {("T_20240101.csv", ROWS, 0, ROWS, 0, ROWS - 1, 1), ("T_20240102.csv", 1, 0, 1, 0, 1, 0)}),
+], ids=["current lines", "file summary"])
 def test_rows_with_a_key_of_their_own_are_not_shuffled_whole(spark, landing, report, expected):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for more keys than can be broadcast
     try:
