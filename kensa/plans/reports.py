@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from kensa.functions import expressions as X
 from kensa.functions import parse
+from kensa.operators.membership import marked
 from kensa.plans import feeds, suites
 from kensa.plans.feeds import FILE_MODIFIED_AT, FILE_NAME
 
@@ -29,16 +30,16 @@ def duplicate_row_ids(raw: DataFrame) -> DataFrame:
     number of distinct versions (all columns but the file ones) and files.
 
     Repeated ids are found first with a narrow count (partial aggregation on
-    the id alone); only the rows of repeated ids then take part in the
-    distinct counts."""
+    the id alone); only rows that may have one of them then take part in the
+    distinct counts, so all other rows are never shuffled whole."""
     ids = raw.select("row_id").filter(F.col("row_id").isNotNull())
     repeated = ids.groupBy("row_id").agg(F.count(F.lit(1)).alias("rows")).filter(F.col("rows") > 1)
     values = [c for c in raw.columns if c not in (FILE_NAME, FILE_MODIFIED_AT)]
-    rows = raw.join(repeated.select("row_id"), "row_id", "left_semi")
-    per_id = rows.groupBy("row_id").agg(
-        F.count_distinct(F.struct(*[F.col(c) for c in values])).alias("versions"),
-        F.count_distinct(FILE_NAME).alias("files"))
-    return repeated.join(per_id, "row_id").select("row_id", "rows", "versions", "files")
+    flagged, maybe = marked(raw, ["row_id"], repeated.select("row_id"))
+    rows = flagged.filter(F.col(maybe))
+    versions = rows.select(*values).distinct().groupBy("row_id").agg(F.count(F.lit(1)).alias("versions"))
+    files = rows.select("row_id", FILE_NAME).distinct().groupBy("row_id").agg(F.count(FILE_NAME).alias("files"))
+    return repeated.join(versions, "row_id").join(files, "row_id").select("row_id", "rows", "versions", "files")
 
 
 def customer_address_mismatches(customers: DataFrame, post_codes: DataFrame) -> DataFrame:

@@ -45,7 +45,8 @@ def landing(spark, tmp_path_factory):
      {(7, "T_20240102.csv"), (8, "T_20240101.csv")}),
     (lambda land: reports.file_load_summary(land.raw("transaction_data"), feeds.TRANSACTIONS).drop("file_date"),
      {("T_20240101.csv", ROWS, 0, ROWS, 0, ROWS - 1, 1), ("T_20240102.csv", 1, 0, 1, 0, 1, 0)}),
-], ids=["current lines", "file summary"])
+    (lambda land: reports.duplicate_row_ids(land.raw("transaction_data")), {("7", 2, 2, 2)}),
+], ids=["current lines", "file summary", "repeated ids"])
 def test_rows_with_a_key_of_their_own_are_not_shuffled_whole(spark, landing, report, expected):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for more keys than can be broadcast
     try:
