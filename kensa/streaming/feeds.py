@@ -46,12 +46,8 @@ def load_feed_stream(spark: SparkSession, source: str, schema: str, feed: Feed,
     """Consume every file that has arrived and upsert it into the feed's
     warehouse table; return the table."""
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            if batch.limit(1).count():
-                loads.apply_batch(store, batch, feed)
-        finally:
-            batch.unpersist()
+        if not batch.isEmpty():
+            loads.apply_batch(store, batch, feed)
 
     stream = file_stream(spark, source, schema, max_files_per_trigger)
     _run(stream.writeStream.foreachBatch(apply), checkpoint)
@@ -87,37 +83,33 @@ def daily_totals_stream(spark: SparkSession, source: str, schema: str, feed: Fee
     group = ["order_day", "area"]
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            if not batch.limit(1).count():
-                return
-            before = store.read(loads.WAREHOUSE, feed.table)
-            resolved = loads.feed_batch(batch, feed).current
-            touched = resolved.select(*group)
-            if before is not None:
-                replaced = before.join(resolved.select(*feed.key), list(feed.key), "left_semi")
-                touched = touched.unionByName(replaced.select(*group))
-            # A batch that stopped after its upsert runs again, but the table no longer shows
-            # which versions it replaced.  So their groups are kept under the batch's number.
-            noted = f"touched_groups_{batch_id}"
-            if store.exists("scratch", noted):
-                touched = touched.unionByName(store.read("scratch", noted))
-            touched = store.write_once("scratch", noted, touched.distinct())
-            loads.apply_batch(store, batch, feed)
-            months = [r[0] for r in touched.select(F.date_format("order_day", "yyyy-MM")).distinct().collect()]
-            lines = (store.read(loads.WAREHOUSE, feed.table).filter(F.col(feed.partition[0]).isin(months))
-                     .select(*feed.names))
-            in_touched = lines.join(touched, _null_safe_keys(lines, touched, group), "left_semi")
-            fresh = daily_totals(in_touched)
-            old = store.read(loads.WAREHOUSE, TOTALS_TABLE)
-            if old is None:
-                new = fresh
-            else:
-                kept = old.join(touched, _null_safe_keys(old, touched, group), "left_anti")
-                new = kept.unionByName(fresh)
-            store.write(loads.WAREHOUSE, TOTALS_TABLE, new)
-        finally:
-            batch.unpersist()
+        if batch.isEmpty():
+            return
+        before = store.read(loads.WAREHOUSE, feed.table)
+        resolved = store.write_once("scratch", f"{feed.table}_batch", loads.stage_batch(store, batch, feed))
+        touched = resolved.select(*group)
+        if before is not None:
+            replaced = before.join(resolved.select(*feed.key), list(feed.key), "left_semi")
+            touched = touched.unionByName(replaced.select(*group))
+        # A batch that stopped after its upsert runs again, but the table no longer shows
+        # which versions it replaced.  So their groups are kept under the batch's number.
+        noted = f"touched_groups_{batch_id}"
+        if store.exists("scratch", noted):
+            touched = touched.unionByName(store.read("scratch", noted))
+        touched = store.write_once("scratch", noted, touched.distinct())
+        loads.merge_batch(store, resolved, batch, feed)
+        months = [r[0] for r in touched.select(F.date_format("order_day", "yyyy-MM")).distinct().collect()]
+        lines = (store.read(loads.WAREHOUSE, feed.table).filter(F.col(feed.partition[0]).isin(months))
+                 .select(*feed.names))
+        in_touched = lines.join(touched, _null_safe_keys(lines, touched, group), "left_semi")
+        fresh = daily_totals(in_touched)
+        old = store.read(loads.WAREHOUSE, TOTALS_TABLE)
+        if old is None:
+            new = fresh
+        else:
+            kept = old.join(touched, _null_safe_keys(old, touched, group), "left_anti")
+            new = kept.unionByName(fresh)
+        store.write(loads.WAREHOUSE, TOTALS_TABLE, new)
 
     stream = file_stream(spark, source, schema, max_files_per_trigger)
     _run(stream.writeStream.foreachBatch(apply), checkpoint)
