@@ -144,7 +144,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
         apart = sum(F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(SKETCH_BITS // 64))
         return apart <= SKETCH_BITS - LEAST_SHARED
 
-    groups = groups_by_buckets(members.select("id", "buckets", "sketch"), verify, close)
+    groups = groups_by_buckets(members, signed.count() * BANDS, members.select("id", "sketch"), verify, close)
     # A copy whose id stands in one row only follows its first; the others may connect groups.
     copies = copies.join(ids.select("id", "rows"), "id")
     groups = stored(merged(groups, copies.filter("rows > 1").select(F.col("id").alias("a"), F.col("first").alias("b"))), "groups")

@@ -9,6 +9,7 @@ import math
 import os
 import random
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -27,6 +28,7 @@ from kensa.llm.revisits import canonical_url, resolve_revisits
 from kensa.llm.token_counts import apply_edits, count_tokens
 from kensa.llm.toxicity import with_toxicity
 from kensa.llm.vectors import linked_vectors
+from kensa.session import shared_root
 
 DOCS = "doc_id long, text string, lang string, id int, label string"
 
@@ -165,6 +167,39 @@ def test_lines_of_low_similarity(spark):
     assert [tuple(r) for r in repeated_lines(texts, similarity=0.4).collect()] == [(2, 0)]
 
 
+def test_similar_lines_are_grouped_among_many_that_share_words(spark):
+    rng, few = random.Random(26), words(14, 26)
+    lines = [[rng.choice(few) for _ in range(rng.randrange(5, 16))] for _ in range(150)]
+    for line in lines[:50]:
+        lines.append([*line[:2], "other", *line[3:]])
+
+    def similar(x, y):
+        row = list(range(len(y) + 1))
+        for i, a in enumerate(x, 1):
+            last, row[0] = row[0], i
+            for j, b in enumerate(y, 1):
+                last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (a != b))
+        return row[-1] <= max(len(x), len(y)) // 5
+
+    first = list(range(len(lines)))
+    for b in range(len(lines)):
+        for a in range(b):
+            if first[a] != first[b] and similar(lines[a], lines[b]):
+                low, high = sorted((first[a], first[b]))
+                first = [low if x == high else x for x in first]
+    rows = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(lines)], "doc_id long, text string")
+    assert {r.doc_id for r in repeated_lines(rows).collect()} == {i for i, x in enumerate(first) if x != i}
+
+
+def test_line_removal_stores_less_than_the_text(spark):
+    texts = ["\n".join(" ".join(words(30, 100 * i + j)) for j in range(20)) for i in range(100)]
+    root = Path(shared_root(spark).removeprefix("file:"))
+    before = set(root.glob("kensa/*"))
+    repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).count()
+    new = set(root.glob("kensa/*")) - before
+    assert new and sum(f.stat().st_size for folder in new for f in folder.glob("part-*")) < sum(map(len, texts))
+
+
 def test_contained_items_are_found_whatever_the_document_length(spark, docs, nothing):
     item, long = words(30, 6), words(5000, 7)
     partly = [*item[:28], "x", "y"]
